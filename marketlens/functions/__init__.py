@@ -1,0 +1 @@
+"""Column expressions and small helpers used by the operators."""

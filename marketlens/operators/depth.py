@@ -1,0 +1,69 @@
+"""Order-book depth: price levels, cumulative volume and liquidity near the top."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from ..schemas import BUY, MARKET_KEY, SELL
+from .dedup import distinct_content
+from .summary import not_null
+
+
+def _book_rows(book: DataFrame) -> DataFrame:
+    rows = not_null(distinct_content(book), ("region_id", "system_id", "type_id", "price"))
+    return rows.where(F.col("bid").isin(SELL, BUY))
+
+
+def price_levels(book: DataFrame) -> DataFrame:
+    """One row per market, side and price with its order count and volume."""
+    side = F.when(F.col("bid") == SELL, F.lit("sell")).otherwise(F.lit("buy"))
+    return (_book_rows(book).withColumn("side", side)
+            .groupBy(*MARKET_KEY, "side", "price")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume")))
+
+
+def book_depth_levels(book: DataFrame) -> DataFrame:
+    """Every price level of every market side, numbered from the best price.
+
+    Level 1 is the lowest sell or the highest buy price; ``cum_volume`` runs
+    from the best price to the level. The window runs over price levels that
+    are already aggregated (one row per distinct price), never over raw
+    orders, so a busy market contributes its distinct prices only.
+    """
+    levels = price_levels(book)
+    best_first = F.when(F.col("side") == "sell", F.col("price")).otherwise(-F.col("price"))
+    w = Window.partitionBy(*MARKET_KEY, "side").orderBy(best_first)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return levels.select(
+        *MARKET_KEY, "side", "price",
+        F.row_number().over(w).alias("level"),
+        "orders", "volume",
+        F.sum("volume").over(running).cast("bigint").alias("cum_volume"))
+
+
+def depth_within_band(book: DataFrame, band: str = "0.05") -> DataFrame:
+    """Volume offered within ``band`` of the best ask and bid of two-sided markets.
+
+    Sells priced at most best_ask x (1 + band) and buys priced at least
+    best_bid x (1 - band) count, bounds included, compared as exact decimals.
+    Works on price levels: per-market bests are joined back to the levels, not
+    to the raw orders.
+    """
+    b = F.lit(band).cast("decimal(10,6)")
+    rows = _book_rows(book)
+    levels = (rows.groupBy(*MARKET_KEY, "bid", "price")
+              .agg(F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume")))
+    best = (levels.groupBy(*MARKET_KEY)
+            .agg(F.min(F.when(F.col("bid") == SELL, F.col("price"))).alias("best_ask"),
+                 F.max(F.when(F.col("bid") == BUY, F.col("price"))).alias("best_bid"))
+            .where(F.col("best_ask").isNotNull() & F.col("best_bid").isNotNull()))
+    joined = levels.join(best, list(MARKET_KEY), "inner")
+    in_sell_band = (F.col("bid") == SELL) & (F.col("price") <= F.col("best_ask") * (F.lit(1) + b))
+    in_buy_band = (F.col("bid") == BUY) & (F.col("price") >= F.col("best_bid") * (F.lit(1) - b))
+    return (joined.groupBy(*MARKET_KEY, "best_ask", "best_bid")
+            .agg(F.coalesce(F.sum(F.when(in_sell_band, F.col("volume"))), F.lit(0)).cast("bigint").alias("sell_depth"),
+                 F.coalesce(F.sum(F.when(in_buy_band, F.col("volume"))), F.lit(0)).cast("bigint").alias("buy_depth"))
+            .select(*MARKET_KEY, "best_ask", "best_bid", "sell_depth", "buy_depth"))

@@ -1,0 +1,59 @@
+"""Running numbers over a total order, computed without sending the table to one task.
+
+A global row number or running total over a sorted table is the classic
+single-partition window. Here the table is range-partitioned on the order
+instead: every partition holds one contiguous slice of it, each slice gets
+its local running values, and the slices' totals (one row per partition, a
+bound set by the partition count) give each slice its offset.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from ..session import ensure_checkpoint_dir
+
+
+def _order_exprs(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order]
+
+
+def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column | str], value: Column | str,
+                         out_col: str, num_slices: int | None = None) -> DataFrame:
+    """Add ``out_col`` = sum of ``value`` over all rows strictly before each row.
+
+    ``order`` must be a total order (include a unique tiebreak). The slice a
+    row lands in is fixed by a checkpoint, so a recomputed task sees the same
+    slices as the rest of the job; the checkpoint goes to the shared
+    checkpoint folder.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order_cols = _order_exprs(order)
+    value_col = F.col(value) if isinstance(value, str) else value
+    parts = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (df.withColumn("_value", value_col)
+              .repartitionByRange(parts, *order_cols)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before_in_slice = (Window.partitionBy("_slice").orderBy(*order_cols)
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.withColumn("_local", F.coalesce(F.sum("_value").over(before_in_slice), F.lit(0)))
+    totals = sliced.groupBy("_slice").agg(F.sum("_value").alias("_total"))
+    # One row per slice: a window over it is bounded by the slice count.
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_slice", "inner")
+            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_slice", "_offset", "_local", "_value"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column | str], out_col: str,
+                      num_slices: int | None = None) -> DataFrame:
+    """Add ``out_col`` = 1, 2, 3, ... following ``order`` (a total order)."""
+    numbered = exclusive_prefix_sum(df, order, F.lit(1).cast("bigint"), "_before", num_slices)
+    return numbered.withColumn(out_col, (F.col("_before") + 1).cast("bigint")).drop("_before")

@@ -1,0 +1,24 @@
+-- Two-sided market summary over content-distinct staged orders.
+WITH d AS (
+  SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
+  WHERE type_id IS NOT NULL AND region_id IS NOT NULL AND system_id IS NOT NULL
+),
+s AS (
+  SELECT type_id, region_id, system_id,
+         CAST(sum(price * volume) AS DOUBLE) / CAST(nullif(sum(volume), 0) AS DOUBLE) AS avg_price,
+         CAST(min(price) AS DOUBLE) AS min_price, CAST(max(price) AS DOUBLE) AS max_price,
+         CAST(sum(volume) AS BIGINT) AS volume
+  FROM d WHERE bid = 0 GROUP BY type_id, region_id, system_id
+),
+b AS (
+  SELECT type_id, region_id, system_id,
+         CAST(sum(price * volume) AS DOUBLE) / CAST(nullif(sum(volume), 0) AS DOUBLE) AS avg_price,
+         CAST(min(price) AS DOUBLE) AS min_price, CAST(max(price) AS DOUBLE) AS max_price,
+         CAST(sum(volume) AS BIGINT) AS volume
+  FROM d WHERE bid = 1 GROUP BY type_id, region_id, system_id
+)
+SELECT s.type_id, s.region_id, s.system_id,
+       b.avg_price AS avg_buy, b.min_price AS min_buy, b.max_price AS max_buy,
+       s.avg_price AS avg_sell, s.min_price AS min_sell, s.max_price AS max_sell,
+       b.volume AS buy_volume, s.volume AS sell_volume
+FROM s JOIN b ON s.type_id = b.type_id AND s.region_id = b.region_id AND s.system_id = b.system_id

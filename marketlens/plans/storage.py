@@ -1,0 +1,98 @@
+"""Writing results: full refresh, appends, and a layout for fast lookups."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .. import schemas
+
+
+def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Full refresh: the table at ``path`` is replaced as a whole by ``df``.
+
+    Spark writes the new files first and commits them with the job, so a
+    failed run leaves no half-written table behind the committed one.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_append(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
+    """Append ``df`` to the table at ``path``; existing files are never rewritten.
+
+    ``max_records_per_file`` bounds each written file, the columnar
+    counterpart of inserting in fixed-size batches.
+    """
+    writer = df.write.mode("append")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.parquet(path)
+
+
+def write_jdbc_append(df: DataFrame, url: str, table: str, batch_size: int = 50,
+                      properties: dict | None = None) -> None:
+    """Append ``df`` to a database table in batches of ``batch_size`` rows."""
+    (df.write.mode("append").option("batchsize", int(batch_size))
+     .jdbc(url, table, properties=properties or {}))
+
+
+def write_lookup_layout(df: DataFrame, path: str, partition_by: str = "region_id",
+                        sort_by: Sequence[str] = ("system_id", "type_id"),
+                        num_partitions: int | None = None) -> None:
+    """Store ``df`` so lookups by region, system and item read little of it.
+
+    One directory per ``partition_by`` value lets a region lookup prune to its
+    directory; inside, rows are sorted by ``sort_by`` so Parquet row-group
+    statistics skip most of a region for a system or item lookup. The range
+    shuffle splits a busy region over several tasks and files instead of
+    writing it from one task.
+    """
+    keys = [partition_by, *sort_by]
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(parts, *keys)
+       .sortWithinPartitions(*keys)
+       .write.mode("overwrite").partitionBy(partition_by).parquet(path))
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a stored table back with its declared schema and column order.
+
+    Partition columns come back last from a partitioned layout; reselecting
+    by name restores the declared order.
+    """
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def store_summary_for_lookup(summary: DataFrame, path: str) -> DataFrame:
+    """Store a market summary partitioned by region, sorted by system and type."""
+    write_lookup_layout(summary.select(*schemas.SUMMARY_COLUMNS), path)
+    return read_stored(summary.sparkSession, path, schemas.MARKET_SUMMARY)
+
+
+def lookup_system(spark: SparkSession, path: str, region_id: int, system_id: int,
+                  type_id: int | None = None) -> DataFrame:
+    """Summary rows of one system (or one item in it) from a stored summary.
+
+    The region filter prunes to one partition directory; the system and type
+    filters are pushed into the Parquet scan.
+    """
+    df = read_stored(spark, path, schemas.MARKET_SUMMARY).where(
+        (F.col("region_id") == F.lit(region_id)) & (F.col("system_id") == F.lit(system_id)))
+    if type_id is not None:
+        df = df.where(F.col("type_id") == F.lit(type_id))
+    return df
+
+
+def lookup_region(spark: SparkSession, path: str, region_id: int,
+                  type_id: int | None = None) -> DataFrame:
+    """Summary rows of one region (or one item across its systems)."""
+    df = read_stored(spark, path, schemas.MARKET_SUMMARY).where(F.col("region_id") == F.lit(region_id))
+    if type_id is not None:
+        df = df.where(F.col("type_id") == F.lit(type_id))
+    return df

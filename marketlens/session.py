@@ -1,0 +1,89 @@
+"""Session helpers: building a session for command-line runs and finding the
+shared folder that jobs use for checkpoints and intermediate tables."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
+
+def build_session(master: str | None = None, app_name: str = "marketlens",
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings these jobs expect.
+
+    On a cluster the master, memory and shuffle sizing come from
+    ``spark-submit``; the values here only fill in what is unset.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (builder
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    A cluster names a shared folder (HDFS, S3, ...) there; jobs keep their
+    checkpoints and intermediate tables beneath it. Only when the session has
+    none (a local run or a test) is a fresh local folder created and set.
+    """
+    conf_dir = spark.conf.get(CHECKPOINT_CONF, None)
+    jsc = spark.sparkContext._jsc
+    current = jsc.getCheckpointDir()
+    if current.isPresent():
+        return current.get()
+    if not conf_dir:
+        conf_dir = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, conf_dir)
+    spark.sparkContext.setCheckpointDir(conf_dir)
+    return jsc.getCheckpointDir().get()
+
+
+def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
+    """A path below the shared checkpoint folder for tables a job writes.
+
+    ``unique=True`` adds a fresh component so concurrent runs never collide.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
+    base = base.rstrip("/")
+    if unique:
+        parts = parts + (uuid.uuid4().hex,)
+    return "/".join([base, "marketlens-work", *parts])
+
+
+def is_local_path(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def local_dir(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, S3, ...)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def env_flag(name: str, default: bool = False) -> bool:
+    value = os.environ.get(name)
+    if value is None:
+        return default
+    return value.strip().lower() in ("1", "true", "yes", "on")

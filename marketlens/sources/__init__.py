@@ -1,0 +1 @@
+"""Readers that turn stored tables and landed files into DataFrames."""
