@@ -42,14 +42,14 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column | str], value: Co
               .checkpoint(eager=True))
     before_in_slice = (Window.partitionBy("_slice").orderBy(*order_cols)
                        .rowsBetween(Window.unboundedPreceding, -1))
-    local = sliced.withColumn("_local", F.coalesce(F.sum("_value").over(before_in_slice), F.lit(0)))
+    local = sliced.withColumn("_slice_local", F.coalesce(F.sum("_value").over(before_in_slice), F.lit(0)))
     totals = sliced.groupBy("_slice").agg(F.sum("_value").alias("_total"))
     # One row per slice: a window over it is bounded by the slice count.
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_offset"))
+    offsets = totals.select("_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_slice_offset"))
     return (local.join(F.broadcast(offsets), "_slice", "inner")
-            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_offset", "_local", "_value"))
+            .withColumn(out_col, (F.col("_slice_offset") + F.col("_slice_local")).cast("bigint"))
+            .drop("_slice", "_slice_offset", "_slice_local", "_value"))
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], out_col: str,

@@ -1,0 +1,69 @@
+"""Jobs over the dimension seed lines and the source catalogues."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import schemas
+from ..operators import dimensions as dims
+from ..session import work_path
+from ..sources import tables
+from . import storage
+
+
+def load_dimensions_to(seed: DataFrame, out_dir: str) -> DataFrame:
+    """The static load: replace the regions, systems and types tables from
+    seed lines, set invalid lines aside with their position, and report ids
+    given more than once. Returns the loaded rows of all three dimensions."""
+    spark = seed.sparkSession
+    rows, invalid = dims.load_dimensions(seed)
+    base = out_dir.rstrip("/")
+    storage.write_replace(rows, f"{base}/dimensions", partition_by=("dim",))
+    storage.write_replace(invalid, f"{base}/invalid_seed_lines")
+    storage.write_replace(dims.dimension_key_violations(seed), f"{base}/dimension_key_violations")
+    stored = storage.read_stored(spark, f"{base}/dimensions", schemas.DIMENSIONS)
+    for name in dims.DIMS:
+        table = stored.where(F.col("dim") == name)
+        cols = ["id", "region_id", "name"] if name == "systems" else ["id", "name"]
+        storage.write_replace(table.select(*cols), f"{base}/{name}")
+    return stored
+
+
+def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_dimensions_to(tables.seed_lines(spark, tables_dir), work_path(spark, "dimensions"))
+
+
+def dimension_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dims.dimension_key_violations(tables.seed_lines(spark, tables_dir))
+
+
+def export_dimensions_to(regions: DataFrame, systems: DataFrame, types: DataFrame, out_dir: str) -> DataFrame:
+    """Render the catalogues as seed lines: one text file per dimension, one
+    line per row, plus a table of rows left out for nulls. Returns (dim, id, line)."""
+    lines, left_out = dims.export_dimensions(regions, systems, types)
+    base = out_dir.rstrip("/")
+    for name in dims.DIMS:
+        (lines.where(F.col("dim") == name).orderBy("id").select("line")
+         .write.mode("overwrite").text(f"{base}/{name}.sql"))
+    storage.write_replace(left_out, f"{base}/left_out")
+    return lines
+
+
+def export_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_dimensions_to(*tables.catalogues(spark, tables_dir), work_path(spark, "seed_export"))
+
+
+def seed_catalogue_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    seeded, _ = dims.load_dimensions(tables.seed_lines(spark, tables_dir))
+    return dims.seed_catalogue_diff(seeded, dims.catalogue_dimensions(*tables.catalogues(spark, tables_dir)))
+
+
+def upsert_dimensions_from_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the seed dimensions, merge the catalogues into them by id, and
+    store the merged tables (replacing the previous version)."""
+    seeded, _ = dims.load_dimensions(tables.seed_lines(spark, tables_dir))
+    merged = dims.upsert_dimensions(seeded, dims.catalogue_dimensions(*tables.catalogues(spark, tables_dir)))
+    path = work_path(spark, "dimensions_merged")
+    storage.write_replace(merged, path, partition_by=("dim",))
+    return storage.read_stored(spark, path, schemas.DIMENSIONS)

@@ -1,0 +1,91 @@
+"""Jobs over landed dump lines (``order_lines``): the order load, its
+quarantine and reports, and the order history across snapshots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .. import schemas
+from ..operators import load, snapshots
+from ..session import work_path
+from ..sources import tables
+from . import storage
+
+
+def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) -> DataFrame:
+    """The order load: write rejected lines beside the orders, replace the
+    orders table as a whole (partitioned by region for lookups), and return
+    the stored orders."""
+    spark = lines.sparkSession
+    orders, rejected = load.load_orders(lines)
+    storage.write_replace(rejected, quarantine_path)
+    storage.write_replace(orders.repartition("region_id", "system_id"), orders_path, partition_by=("region_id",))
+    return storage.read_stored(spark, orders_path, schemas.ORDERS)
+
+
+def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed dump lines -> typed, duplicate-free orders with file-order ids."""
+    lines = tables.order_lines(spark, tables_dir)
+    return load_orders_to(lines, work_path(spark, "orders_from_dumps"), work_path(spark, "quarantine"))
+
+
+def quarantine_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dump line the load rejects, with the first reason."""
+    from ..sources.dump_lines import classify_lines
+    return load.quarantine(classify_lines(tables.order_lines(spark, tables_dir)))
+
+
+def dump_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.dump_file_report(tables.order_lines(spark, tables_dir))
+
+
+def load_orders_latest_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.load_orders_latest_per_order(tables.order_lines(spark, tables_dir))
+
+
+def append_dump_to_staging_at(lines: DataFrame, staging_path: str, max_records_per_file: int | None = None) -> DataFrame:
+    """Append accepted dump lines to the staging table at ``staging_path``,
+    numbering them on from its largest id; existing rows are never rewritten."""
+    spark = lines.sparkSession
+    staging = storage.read_stored(spark, staging_path, schemas.ORDERS)
+    new_rows = load.staged_rows_from_lines(lines, staging)
+    # Materialise the new rows before appending: they are computed from the
+    # table being appended to.
+    new_rows = new_rows.checkpoint(eager=True)
+    storage.write_append(new_rows, staging_path, max_records_per_file)
+    return storage.read_stored(spark, staging_path, schemas.ORDERS)
+
+
+def append_dump_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage a copy of ``book_orders`` and append the landed dump lines to it."""
+    staging_path = work_path(spark, "staging_orders", unique=True)
+    storage.write_replace(tables.book_orders(spark, tables_dir), staging_path)
+    return append_dump_to_staging_at(tables.order_lines(spark, tables_dir), staging_path)
+
+
+def latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.latest_order_state(tables.order_lines(spark, tables_dir))
+
+
+def current_book_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.current_book_summary(tables.order_lines(spark, tables_dir))
+
+
+def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.order_lifecycle(tables.order_lines(spark, tables_dir))
+
+
+def traded_volume_by_type_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.traded_volume_by_type_day(tables.order_lines(spark, tables_dir))
+
+
+def daily_type_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.daily_type_price(tables.order_lines(spark, tables_dir))
+
+
+def rolling_type_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.rolling_type_price(daily_type_price(spark, tables_dir))
+
+
+def late_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.late_dump_files(tables.order_lines(spark, tables_dir))
