@@ -16,39 +16,43 @@ from ..functions.text import escape_seed_name, trim_ws, unescape_seed_name
 
 DIMS = ("regions", "systems", "types")
 
-# The statement: keywords in any case, optional spaces before "(", the values
-# list, then ")" ending the line.
-STATEMENT = r"^(?i:insert)\s+(?i:into)\s+(regions|systems|types)\s+(?i:values)\s*\((.*)\)$"
-# Values of regions and types: (id,'name'); of systems: (id,region_id,'name').
-ID_NAME = r"^([+-]?[0-9]+),'(.*)'$"
-ID_REGION_NAME = r"^([+-]?[0-9]+),([+-]?[0-9]+),'(.*)'$"
+# A seed statement: keywords in any case, optional spaces before "(", then
+# (id,'name') for regions and types or (id,region_id,'name') for systems.
+# Groups: 1 table, 2 id, 3 region id (systems only), 4 the quoted name - the
+# text up to the last quote before the closing ")".
+STATEMENT = (r"^(?i:insert)\s+(?i:into)\s+(regions|systems|types)\s+(?i:values)\s*"
+             r"\(([+-]?[0-9]+),(?:([+-]?[0-9]+),)?'(.*)'\)$")
 
 
 def parse_seed_lines(seed: DataFrame) -> DataFrame:
     """Parse every seed line: (seed_file, line_no, dim, id, region_id, name, valid).
 
     A line is trimmed of white space and one trailing ';'. It is valid when
-    it matches the statement form, its ids fit 32-bit integers and its name
-    is quoted (a NULL or missing name is invalid).
+    it matches the statement form with the right number of ids for its
+    table, its ids fit 32-bit integers and its name is quoted (a NULL or
+    missing name is invalid).
     """
     text = F.regexp_replace(trim_ws(F.col("line")), ";$", "")
     stmt = seed.select("seed_file", "line_no", text.alias("_t"))
-    dim = F.regexp_extract("_t", STATEMENT, 1)
-    values = F.regexp_extract("_t", STATEMENT, 2)
-    parsed = stmt.withColumn("dim", F.when(F.col("_t").rlike(STATEMENT), dim)).withColumn("_v", values)
-    is_sys = F.col("dim") == "systems"
-    pattern_ok = F.when(is_sys, F.col("_v").rlike(ID_REGION_NAME)).otherwise(F.col("_v").rlike(ID_NAME))
-    id_text = F.when(is_sys, F.regexp_extract("_v", ID_REGION_NAME, 1)).otherwise(F.regexp_extract("_v", ID_NAME, 1))
-    region_text = F.when(is_sys, F.regexp_extract("_v", ID_REGION_NAME, 2))
-    name_text = F.when(is_sys, F.regexp_extract("_v", ID_REGION_NAME, 3)).otherwise(F.regexp_extract("_v", ID_NAME, 2))
-    out = (parsed.withColumn("_ok", F.col("dim").isNotNull() & pattern_ok)
-           .withColumn("id", F.when(F.col("_ok"), id_text.try_cast("int")))
-           .withColumn("region_id", F.when(F.col("_ok") & is_sys, region_text.try_cast("int")))
-           .withColumn("name", F.when(F.col("_ok"), unescape_seed_name(name_text))))
-    valid = (F.col("_ok") & F.col("id").isNotNull()
-             & (~is_sys | F.col("region_id").isNotNull()))
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False))).select(
-        "seed_file", "line_no", "dim", "id", "region_id", "name", "valid")
+    # One regular-expression pass: a matching line is rewritten to its four
+    # groups joined by a separator that a statement line cannot contain.
+    groups = F.split(F.regexp_replace("_t", STATEMENT, "$1\n$2\n$3\n$4"), "\n")
+    parsed = stmt.select("seed_file", "line_no", F.col("_t").rlike(STATEMENT).alias("_match"),
+                         groups.alias("_g"))
+    parsed = parsed.select("seed_file", "line_no", "_match",
+                           *[F.get(F.col("_g"), i - 1).alias(f"_g{i}") for i in range(1, 5)])
+    is_sys = F.col("_g1") == "systems"
+    shape_ok = F.col("_match") & (is_sys == (F.col("_g3") != ""))
+    out = parsed.select(
+        "seed_file", "line_no",
+        F.when(shape_ok, F.col("_g1")).alias("dim"),
+        F.when(shape_ok, F.col("_g2").try_cast("int")).alias("id"),
+        F.when(shape_ok & is_sys, F.col("_g3").try_cast("int")).alias("region_id"),
+        F.when(shape_ok, unescape_seed_name(F.col("_g4"))).alias("name"),
+        shape_ok.alias("_ok"), is_sys.alias("_sys"))
+    valid = F.col("_ok") & F.col("id").isNotNull() & (~F.col("_sys") | F.col("region_id").isNotNull())
+    return out.select("seed_file", "line_no", "dim", "id", "region_id", "name",
+                      F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def load_dimensions(seed: DataFrame) -> tuple[DataFrame, DataFrame]:

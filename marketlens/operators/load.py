@@ -25,20 +25,24 @@ CHUNK_LINES = 1 << 17
 
 
 def number_lines(lines: DataFrame, include: Column, out_col: str = "id",
-                 start: Column | int = 0) -> DataFrame:
-    """Number the rows where ``include`` holds by (dump_file, line_no): start+1, start+2, ...
+                 start: Column | int = 0, file_order: tuple[str, ...] = ("dump_file",)) -> DataFrame:
+    """Number the rows where ``include`` holds: start+1, start+2, ... in order
+    of ``file_order`` (the file name by default), then line_no.
 
     Rows where ``include`` is false get a null number.
     """
+    file_order = tuple(file_order)
+    if "dump_file" not in file_order:
+        file_order = file_order + ("dump_file",)
     chunked = (lines.withColumn("_in", include)
                .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(CHUNK_LINES)).cast("bigint")))
     members = chunked.where(F.col("_in"))
-    w = Window.partitionBy("dump_file", "_chunk").orderBy("line_no")
+    w = Window.partitionBy(*file_order, "_chunk").orderBy("line_no")
     local = members.withColumn("_local", F.row_number().over(w))
-    counts = members.groupBy("dump_file", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = exclusive_prefix_sum(counts, ["dump_file", "_chunk"], "_n", "_offset").drop("_n")
+    counts = members.groupBy(*file_order, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = exclusive_prefix_sum(counts, [*file_order, "_chunk"], "_n", "_offset").drop("_n")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = (local.join(broadcast_if_small(offsets), ["dump_file", "_chunk"], "inner")
+    numbered = (local.join(broadcast_if_small(offsets), [*file_order, "_chunk"], "inner")
                 .withColumn(out_col, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
                 .drop("_offset", "_local"))
     others = chunked.where(~F.col("_in")).withColumn(out_col, F.lit(None).cast("bigint"))

@@ -1,0 +1 @@
+"""The loads as Structured Streaming jobs over landed dump files."""

@@ -1,0 +1,39 @@
+"""Idempotent per-micro-batch output for ``foreachBatch`` sinks.
+
+Every micro-batch writes its rows to ``<out>/<table>/batch_id=<n>``, replacing
+that folder if the batch runs again after a failure (Spark replays the same
+input for the same batch id). Together with the stream checkpoint this gives
+exactly-once tables: a restarted job neither loses nor repeats a batch. Each
+batch records its progress row last; later batches read only the progress of
+batches before them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import path_exists
+
+
+def table_path(out_dir: str, table: str) -> str:
+    return f"{out_dir.rstrip('/')}/{table}"
+
+
+def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{table_path(out_dir, table)}/batch_id={int(batch_id)}")
+
+
+def read_batches(spark: SparkSession, out_dir: str, table: str, schema=None,
+                 before: int | None = None) -> DataFrame | None:
+    """All committed batches of ``table`` (optionally only those before a batch id)."""
+    path = table_path(out_dir, table)
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < F.lit(int(before)))
+    return df

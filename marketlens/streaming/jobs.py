@@ -1,0 +1,254 @@
+"""Streaming jobs over landed dump files.
+
+Landed files hold the rows of the dump-line table (file name, line number,
+text, snapshot and landing times), one landed file per dump file, and are
+picked up in landing order. Each job checkpoints its progress in
+``checkpoint_dir``, so a stopped job resumes where it stopped and every file
+is processed exactly once; its tables live in ``out_dir``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from .. import schemas
+from ..operators import load, snapshots
+from ..operators.dedup import dedup_orders
+from ..sources.dump_lines import classify_lines
+from . import batches
+
+HOUR_SECONDS = 3600
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of dump-line rows from files landing in ``landing_dir`` (explicit schema)."""
+    return (spark.readStream.schema(schemas.DUMP_LINES)
+            .option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .parquet(landing_dir))
+
+
+def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir: str,
+         output_mode: str = "append", available_now: bool = True, name: str | None = None):
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
+              .option("checkpointLocation", checkpoint_dir))
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+# --- the order load -------------------------------------------------------
+
+PROGRESS = T.StructType([T.StructField("last_id", T.LongType()), T.StructField("lines", T.LongType())])
+
+
+def load_orders_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body of the streaming load.
+
+    Numbers the batch's non-skipped lines on from the last committed id, in
+    order of (landed_at, dump_file, line_no); writes rejected lines to the
+    quarantine and accepted rows (reduced to the highest id per content) to
+    the order changes; records the new last id.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = batches.read_batches(spark, out_dir, "progress", before=batch_id)
+        last_id = 0
+        if done is not None:
+            last_id = done.agg(F.coalesce(F.max("last_id"), F.lit(0))).collect()[0][0]
+        classified = classify_lines(batch)
+        numbered = load.number_lines(classified, ~F.col("skipped"), "id", int(last_id),
+                                     file_order=("landed_at", "dump_file")).persist()
+        try:
+            batches.write_batch(load.quarantine(numbered), out_dir, "quarantine", batch_id)
+            changes = dedup_orders(load.accepted_orders(numbered))
+            batches.write_batch(changes, out_dir, "order_changes", batch_id)
+            counted = numbered.agg(F.count("id").alias("lines"), F.max("id").alias("top")).collect()[0]
+            new_last = int(counted["top"]) if counted["top"] is not None else int(last_id)
+            progress = spark.createDataFrame([(new_last, int(counted["lines"]))], PROGRESS)
+            batches.write_batch(progress, out_dir, "progress", batch_id)
+        finally:
+            numbered.unpersist()
+    return process
+
+
+def stream_load_orders(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int = 1, available_now: bool = True):
+    """Load dump files as they land; see :func:`current_orders` for the table."""
+    return _run(landed_lines(spark, landing_dir, max_files_per_trigger), load_orders_batch(out_dir),
+                checkpoint_dir, available_now=available_now, name=None)
+
+
+def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The orders table: the highest id per content over all committed batches."""
+    changes = batches.read_batches(spark, out_dir, "order_changes", schemas.ORDERS)
+    if changes is None:
+        return spark.createDataFrame([], schemas.ORDERS)
+    return dedup_orders(changes.select(*schemas.ORDERS.fieldNames()))
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    q = batches.read_batches(spark, out_dir, "quarantine", schemas.QUARANTINE)
+    if q is None:
+        return spark.createDataFrame([], schemas.QUARANTINE)
+    return q.select("dump_file", "line_no", "reason")
+
+
+# --- quarantine only ---------------------------------------------------------
+
+def stream_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                      max_files_per_trigger: int = 1, available_now: bool = True):
+    """Append rejected lines to the quarantine as files land (append-only)."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(load.quarantine(classify_lines(batch)), out_dir, "quarantine", batch_id)
+    return _run(landed_lines(spark, landing_dir, max_files_per_trigger), process, checkpoint_dir,
+                available_now=available_now)
+
+
+# --- per-file reports -----------------------------------------------------------
+
+REPORT = T.StructType([
+    T.StructField("dump_file", T.StringType()), T.StructField("taken_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()), T.StructField("lines", T.LongType()),
+    T.StructField("blank", T.LongType()), T.StructField("rejected", T.LongType()),
+    T.StructField("accepted", T.LongType()), T.StructField("order_ids", T.LongType())])
+
+
+def stream_dump_file_report(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                            max_files_per_trigger: int = 1, available_now: bool = True):
+    """Append one report row per file as soon as the file has landed."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(load.dump_file_report(batch), out_dir, "file_report", batch_id)
+    return _run(landed_lines(spark, landing_dir, max_files_per_trigger), process, checkpoint_dir,
+                available_now=available_now)
+
+
+def file_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    r = batches.read_batches(spark, out_dir, "file_report", REPORT)
+    if r is None:
+        return spark.createDataFrame([], REPORT)
+    return r.select(*REPORT.fieldNames())
+
+
+# --- the current order book ---------------------------------------------------
+
+STATE = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("region_id", T.IntegerType()),
+    T.StructField("system_id", T.IntegerType()), T.StructField("station_id", T.IntegerType()),
+    T.StructField("type_id", T.IntegerType()), T.StructField("bid", T.IntegerType()),
+    T.StructField("price", schemas.PRICE_TYPE), T.StructField("volume", T.IntegerType()),
+    T.StructField("taken_at", T.TimestampType()), T.StructField("dump_file", T.StringType()),
+    T.StructField("line_no", T.LongType())])
+
+
+def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                              max_files_per_trigger: int = 1, available_now: bool = True):
+    """Keep the newest sighting per order id as snapshots land.
+
+    A streaming aggregation holds, per order id, the greatest (taken_at,
+    dump_file, line_no) sighting in Spark's checkpointed state store; a late,
+    older snapshot cannot replace it. In update mode each batch emits the
+    orders it changed, which are appended to the change log of the
+    current-orders table.
+    """
+    sighted = snapshots.sightings(landed_lines(spark, landing_dir, max_files_per_trigger))
+    newest = sighted.groupBy("order_id").agg(
+        F.max(F.struct(*snapshots.SIGHTING_ORDER, *schemas.ORDER_KEY)).alias("s"))
+    rows = newest.select("order_id", *[F.col(f"s.{c}").alias(c) for c in schemas.ORDER_KEY],
+                         *[F.col(f"s.{c}").alias(c) for c in snapshots.SIGHTING_ORDER])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(batch, out_dir, "order_state_changes", batch_id)
+    return _run(rows, process, checkpoint_dir, output_mode="update", available_now=available_now)
+
+
+def current_order_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current-orders table: per order id, the newest state over all batches."""
+    changes = batches.read_batches(spark, out_dir, "order_state_changes", STATE)
+    if changes is None:
+        return spark.createDataFrame([], STATE).select(*snapshots.STATE_COLUMNS)
+    return snapshots.newest_per_order(changes.select(*STATE.fieldNames())).select(*snapshots.STATE_COLUMNS)
+
+
+# --- hourly counts with a lateness allowance -----------------------------------
+
+HOUR_PARTS = T.StructType([T.StructField("window_start", T.TimestampType()),
+                           T.StructField("accepted", T.LongType()), T.StructField("files", T.LongType())])
+WATERMARK = T.StructType([T.StructField("max_taken", T.TimestampType())])
+
+
+def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: drop late files, count accepted lines per snapshot
+    hour, and close hours whose end has passed the lateness allowance."""
+    allowance = F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = batches.read_batches(spark, out_dir, "watermark", WATERMARK, before=batch_id)
+        prev = done.agg(F.max("max_taken")).collect()[0][0] if done is not None else None
+        classified = classify_lines(batch)
+        files = classified.groupBy("dump_file").agg(
+            F.min("taken_at").alias("taken_at"), F.min("landed_at").alias("landed_at"),
+            F.count_if(~F.col("skipped") & F.col("reason").isNull()).alias("accepted"))
+        # Files of one batch are few; the running maximum over earlier-landed
+        # files of the batch is a window over that handful of rows.
+        earlier = Window.orderBy("landed_at", "dump_file").rowsBetween(Window.unboundedPreceding, -1)
+        prev_col = F.lit(prev).cast("timestamp") if prev is not None else F.lit(None).cast("timestamp")
+        seen = F.greatest(prev_col, F.max("taken_at").over(earlier))
+        judged = files.withColumn("_seen", seen).withColumn(
+            "late", F.col("_seen").isNotNull() & (F.col("taken_at") < F.col("_seen") - allowance)).persist()
+        try:
+            batches.write_batch(judged.where("late").select("dump_file", "taken_at", "landed_at"),
+                                out_dir, "dropped_files", batch_id)
+            kept = judged.where(~F.col("late"))
+            hours = (kept.withColumn("window_start", F.window("taken_at", "1 hour").start)
+                     .groupBy("window_start")
+                     .agg(F.sum("accepted").cast("bigint").alias("accepted"),
+                          F.count(F.lit(1)).alias("files")))
+            batches.write_batch(hours, out_dir, "hour_parts", batch_id)
+            top = judged.agg(F.max("taken_at")).collect()[0][0]
+            new_max = max([t for t in (prev, top) if t is not None], default=None)
+            batches.write_batch(spark.createDataFrame([(new_max,)], WATERMARK), out_dir, "watermark", batch_id)
+            if new_max is not None:
+                parts = batches.read_batches(spark, out_dir, "hour_parts", HOUR_PARTS)
+                emitted = batches.read_batches(spark, out_dir, "closed_hours", before=batch_id)
+                closable = (parts.where(F.col("batch_id") <= batch_id)
+                            .groupBy("window_start").agg(F.sum("accepted").cast("bigint").alias("accepted"),
+                                                         F.sum("files").cast("bigint").alias("files"))
+                            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+                            .where(F.col("window_end") <= F.lit(new_max).cast("timestamp") - allowance))
+                if emitted is not None:
+                    closable = closable.join(emitted.select("window_start"), "window_start", "left_anti")
+                batches.write_batch(closable.select("window_start", "window_end", "accepted", "files"),
+                                    out_dir, "closed_hours", batch_id)
+        finally:
+            judged.unpersist()
+    return process
+
+
+def stream_hourly_snapshot_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                                 lateness_hours: int = 24, available_now: bool = True):
+    """Accepted lines per hour of snapshot time; a file more than the
+    allowance older than the newest snapshot landed before it is dropped and
+    listed separately. Files are taken one per micro-batch, in landing order."""
+    return _run(landed_lines(spark, landing_dir, 1), hourly_batch(out_dir, lateness_hours * HOUR_SECONDS),
+                checkpoint_dir, available_now=available_now)
+
+
+def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All hours with kept files (closed or still open), with their counts."""
+    parts = batches.read_batches(spark, out_dir, "hour_parts", HOUR_PARTS)
+    if parts is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, accepted bigint, files bigint")
+    return (parts.groupBy("window_start")
+            .agg(F.sum("accepted").cast("bigint").alias("accepted"), F.sum("files").cast("bigint").alias("files"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "accepted", "files"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import numbers
 from pathlib import Path
 
 import duckdb
@@ -29,9 +30,10 @@ def _norm(v):
     if isinstance(v, (decimal.Decimal,)):
         return float(v)
     if isinstance(v, bool):
-        return int(v)
-    if isinstance(v, (int, float)):
         return float(v)
+    if isinstance(v, numbers.Number):
+        f = float(v)
+        return None if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -71,8 +73,8 @@ def rows_of_duck(con, sql, columns):
 
 def assert_same(spark_rows, duck_rows, rel=1e-9):
     assert len(spark_rows) == len(duck_rows), f"row counts differ: spark {len(spark_rows)} vs sql {len(duck_rows)}"
-    a = sorted(spark_rows, key=_key)
-    b = sorted(duck_rows, key=_key)
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
     for x, y in zip(a, b):
         assert len(x) == len(y)
         assert all(_close(p, q, rel) for p, q in zip(x, y)), f"rows differ:\n spark {x}\n sql   {y}"
