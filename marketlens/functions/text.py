@@ -29,15 +29,20 @@ def is_blank(c: Column) -> Column:
     return trim_ws(c) == F.lit("")
 
 
-def csv_fields(line: Column) -> Column:
-    """Split a CSV line into an array of field values (quotes removed)."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+def csv_raw_fields(line: Column) -> Column:
+    """Split a CSV line into its raw fields (quoted fields keep their quotes)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+
 
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, '^"|"$', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote_field(field: Column) -> Column:
+    """The value of one raw CSV field: surrounding quotes removed, "" read as "."""
+    inner = F.regexp_replace(field, '^"|"$', "")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(raw, unquote)
+
+def csv_fields(line: Column) -> Column:
+    """Split a CSV line into an array of field values (quotes removed)."""
+    return F.transform(csv_raw_fields(line), unquote_field)
 
 
 def parse_int(text: Column) -> Column:

@@ -51,8 +51,11 @@ def parse_seed_lines(seed: DataFrame) -> DataFrame:
         F.when(shape_ok, unescape_seed_name(F.col("_g4"))).alias("name"),
         shape_ok.alias("_ok"), is_sys.alias("_sys"))
     valid = F.col("_ok") & F.col("id").isNotNull() & (~F.col("_sys") | F.col("region_id").isNotNull())
-    return out.select("seed_file", "line_no", "dim", "id", "region_id", "name",
-                      F.coalesce(valid, F.lit(False)).alias("valid"))
+    # A one-row-per-line generator keeps later filters on ``valid`` above the
+    # parse instead of copying the parsing expressions into them.
+    row = F.struct("seed_file", "line_no", "dim", "id", "region_id", "name",
+                   F.coalesce(valid, F.lit(False)).alias("valid"))
+    return out.select(F.inline(F.array(row)))
 
 
 def load_dimensions(seed: DataFrame) -> tuple[DataFrame, DataFrame]:

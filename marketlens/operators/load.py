@@ -29,7 +29,9 @@ def number_lines(lines: DataFrame, include: Column, out_col: str = "id",
     """Number the rows where ``include`` holds: start+1, start+2, ... in order
     of ``file_order`` (the file name by default), then line_no.
 
-    Rows where ``include`` is false get a null number.
+    Only the included rows are returned. One scan feeds both the chunk
+    counts and the local numbers: the counts are the largest local number
+    of each chunk.
     """
     file_order = tuple(file_order)
     if "dump_file" not in file_order:
@@ -39,19 +41,19 @@ def number_lines(lines: DataFrame, include: Column, out_col: str = "id",
     members = chunked.where(F.col("_in"))
     w = Window.partitionBy(*file_order, "_chunk").orderBy("line_no")
     local = members.withColumn("_local", F.row_number().over(w))
-    counts = members.groupBy(*file_order, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(*file_order, "_chunk").agg(F.max("_local").alias("_n"))
     offsets = exclusive_prefix_sum(counts, [*file_order, "_chunk"], "_n", "_offset").drop("_n")
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = (local.join(broadcast_if_small(offsets), [*file_order, "_chunk"], "inner")
                 .withColumn(out_col, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
                 .drop("_offset", "_local"))
-    others = chunked.where(~F.col("_in")).withColumn(out_col, F.lit(None).cast("bigint"))
-    return numbered.unionByName(others).drop("_in", "_chunk")
+    return numbered.drop("_in", "_chunk")
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Classified lines with load ids on every non-skipped line."""
-    classified = classify_lines(lines)
+def numbered_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Non-skipped classified lines with their load ids."""
+    if classified is None:
+        classified = classify_lines(lines)
     return number_lines(classified, ~F.col("skipped"))
 
 
@@ -66,11 +68,17 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("dump_file", "line_no", "reason"))
 
 
-def load_orders(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dump lines -> (duplicate-free orders, quarantined lines)."""
-    numbered = numbered_lines(lines)
+def load_orders(lines: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Dump lines -> (duplicate-free orders, quarantined lines).
+
+    ``classified`` may pass in lines already parsed by ``classify_lines``
+    (for example persisted by a job that writes both results).
+    """
+    if classified is None:
+        classified = classify_lines(lines)
+    numbered = number_lines(classified, ~F.col("skipped"))
     orders = dedup_orders(accepted_orders(numbered))
-    return orders, quarantine(numbered)
+    return orders, quarantine(classified)
 
 
 def load_orders_latest_per_order(lines: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@ quarantine and reports, and the order history across snapshots."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import load, snapshots
 from ..session import work_path
 from ..sources import tables
+from ..sources.dump_lines import classify_lines
 from . import storage
 
 
@@ -17,9 +19,16 @@ def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) ->
     orders table as a whole (partitioned by region for lookups), and return
     the stored orders."""
     spark = lines.sparkSession
-    orders, rejected = load.load_orders(lines)
-    storage.write_replace(rejected, quarantine_path)
-    storage.write_replace(orders.repartition("region_id", "system_id"), orders_path, partition_by=("region_id",))
+    # Parsed once, reused by the quarantine, the numbering and the
+    # de-duplication; spills to disk rather than failing when large.
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        orders, rejected = load.load_orders(lines, classified)
+        storage.write_replace(rejected, quarantine_path)
+        storage.write_replace(orders.repartition("region_id", "system_id"), orders_path,
+                              partition_by=("region_id",))
+    finally:
+        classified.unpersist()
     return storage.read_stored(spark, orders_path, schemas.ORDERS)
 
 
@@ -31,7 +40,6 @@ def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dump line the load rejects, with the first reason."""
-    from ..sources.dump_lines import classify_lines
     return load.quarantine(classify_lines(tables.order_lines(spark, tables_dir)))
 
 

@@ -27,6 +27,19 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def balance_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Text-heavy parsing is CPU-bound; a small input stored as one split would
+    otherwise run in one task. Large inputs already arrive in many splits and
+    are left untouched, so no shuffle is added where it buys nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def book_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged orders of one load: typed dump rows before duplicate removal."""
     return _conform(read_table(spark, tables_dir, "book_orders"), schemas.ORDERS)
@@ -34,12 +47,12 @@ def book_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of landed dump files, one row per physical line."""
-    return _conform(read_table(spark, tables_dir, "order_lines"), schemas.DUMP_LINES)
+    return balance_splits(_conform(read_table(spark, tables_dir, "order_lines"), schemas.DUMP_LINES))
 
 
 def seed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed statement lines of an earlier dimension export."""
-    return _conform(read_table(spark, tables_dir, "seed_lines"), schemas.SEED_LINES)
+    return balance_splits(_conform(read_table(spark, tables_dir, "seed_lines"), schemas.SEED_LINES))
 
 
 def region_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
