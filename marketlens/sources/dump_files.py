@@ -1,0 +1,33 @@
+"""Reading landed CSV dump files into the dump-line table shape.
+
+Each file becomes its lines with 1-based line numbers, the file name, the
+snapshot time encoded in the name (``...-YYYYMMDDTHHMMSS-...``) and the
+file's modification time as its landing time. A file is read whole (one
+row per file, then split into lines), which keeps exact line numbers; dump
+files are one snapshot each, far below Spark's per-row size limit.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import schemas
+
+SNAPSHOT_IN_NAME = r"(\d{8}T\d{6})"
+
+
+def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landed CSV dump files -> (dump_file, line_no, line, taken_at, landed_at)."""
+    files = (spark.read.text(paths, wholetext=True)
+             .select(F.col("value"), F.col("_metadata.file_name").alias("dump_file"),
+                     F.col("_metadata.file_modification_time").alias("landed_at")))
+    # A final line break ends the last line; it does not start another one.
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select("dump_file", "landed_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    stamp = F.regexp_extract(F.col("dump_file"), SNAPSHOT_IN_NAME, 1)
+    taken = F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss"))
+    return lines.select(
+        F.col("dump_file"), (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("line"),
+        F.coalesce(taken, F.col("landed_at")).alias("taken_at"), F.col("landed_at")
+    ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.DUMP_LINES.fields])
