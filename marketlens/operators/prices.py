@@ -25,11 +25,18 @@ def approx_median_sell_price(book: DataFrame, accuracy: int = 10000) -> DataFram
             .agg(F.percentile_approx("price", 0.5, accuracy).cast("decimal(18,2)").alias("median_est")))
 
 
-def approx_distinct_types_per_system(book: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct item types each system trades (HyperLogLog++)."""
+def approx_distinct_types_per_system(book: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated number of distinct item types each system trades.
+
+    A HyperLogLog sketch (Apache DataSketches) per system, merged across
+    partitions: 2^14 buckets give about 0.8% relative standard error on
+    large counts, and small sets are held as exact hash lists, so a system
+    trading a handful of types is counted exactly.
+    """
     rows = book.where(F.col("system_id").isNotNull() & F.col("type_id").isNotNull())
-    est = F.approx_count_distinct("type_id", rsd)
-    return rows.groupBy("system_id").agg(F.greatest(est, F.lit(1)).cast("bigint").alias("types_est"))
+    sketch = F.hll_sketch_agg(F.col("type_id").cast("bigint"), lg_config_k)
+    return (rows.groupBy("system_id").agg(sketch.alias("_sketch"))
+            .select("system_id", F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1)).cast("bigint").alias("types_est")))
 
 
 def _weighted_median_levels(rows: DataFrame, group: list[str]) -> DataFrame:
