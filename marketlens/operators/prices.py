@@ -105,47 +105,81 @@ def price_outlier_orders(book: DataFrame, factor: int = 10) -> DataFrame:
 _TIE_MARGIN = 1e-9
 
 
-def robust_type_price(book: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def _clip_group(sigmas: float):
+    """Finish the clipping of one type's remaining prices in a pandas batch."""
+    import numpy as np
+    import pandas as pd
+
+    def clip(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        p = pdf["p"].to_numpy(dtype="float64")
+        removed = int(pdf["removed"].iloc[0])
+        rounds = int(pdf["rounds"].iloc[0])
+        while True:
+            mean, std = float(p.mean()), float(p.std())
+            bound = sigmas * std * (1 + _TIE_MARGIN) + abs(mean) * _TIE_MARGIN * 1e-3
+            keep = ~(np.abs(p - mean) > bound)
+            if keep.all():
+                break
+            removed += int((~keep).sum())
+            rounds += 1
+            p = p[keep]
+        return pd.DataFrame({"type_id": [int(pdf["type_id"].iloc[0])], "mean": [mean], "std": [std],
+                             "kept": [len(p)], "removed": [removed], "rounds": [rounds]})
+    return clip
+
+
+ROBUST_SCHEMA = "type_id int, mean double, std double, kept bigint, removed bigint, rounds int"
+
+
+def robust_type_price(book: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000,
+                      local_group_rows: int = 200_000) -> DataFrame:
     """Sell price per type after repeated ``sigmas``-sigma clipping.
 
     Every round computes the mean and population standard deviation of each
-    type's remaining prices in one distributed aggregation and removes the
-    prices farther than ``sigmas`` deviations from the mean. A type is final
-    after a round that removes nothing; it leaves the loop then, so later
-    rounds only touch types still changing. Each round's remaining prices are
-    checkpointed to cut the lineage of the loop.
+    type's remaining prices in one distributed aggregation, marks the prices
+    farther than ``sigmas`` deviations from the mean, and counts the marks
+    per type. One checkpoint per round holds the marked rows with their
+    type's statistics; from it, types whose round removed nothing are final
+    and leave the loop, and the unmarked rows of the other types go into the
+    next round. The loop therefore only ever touches types still changing,
+    and the checkpoint keeps each round's lineage short.
+
+    A still-changing type whose remaining prices number at most
+    ``local_group_rows`` finishes all its remaining rounds in one grouped
+    pandas step (a bounded group per task); larger types keep iterating in
+    distributed rounds, so no unbounded group is ever gathered in one task.
     """
     spark = book.sparkSession
     ensure_checkpoint_dir(spark)
     active = (distinct_content(book)
               .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
-              .select("type_id", F.col("price").cast("double").alias("p"))
-              .withColumn("removed", F.lit(0).cast("bigint"))
-              .withColumn("rounds", F.lit(0)))
-    active = active.checkpoint(eager=True)
+              .select("type_id", F.col("price").cast("double").alias("p"),
+                      F.lit(0).cast("bigint").alias("removed"), F.lit(0).alias("rounds")))
     finished: list[DataFrame] = []
     for _ in range(max_rounds):
         stats = active.groupBy("type_id").agg(
             F.avg("p").alias("mean"), F.stddev_pop("p").alias("std"), F.count(F.lit(1)).alias("kept"))
-        scored = active.join(stats, "type_id", "inner")
         bound = (F.lit(sigmas) * F.col("std") * F.lit(1 + _TIE_MARGIN)
                  + F.abs(F.col("mean")) * F.lit(_TIE_MARGIN * 1e-3))
-        outside = F.abs(F.col("p") - F.col("mean")) > bound
-        scored = scored.withColumn("_out", outside)
-        per_type = scored.groupBy("type_id", "mean", "std", "kept", "removed", "rounds").agg(
-            F.count_if(F.col("_out")).alias("_n_out")).checkpoint(eager=True)
-        done = per_type.where(F.col("_n_out") == 0).select(
-            "type_id", "mean", "std", "kept", "removed", "rounds")
+        scored = (active.join(stats, "type_id", "inner")
+                  .withColumn("_out", F.abs(F.col("p") - F.col("mean")) > bound))
+        marks = scored.groupBy("type_id").agg(F.count_if("_out").alias("_n_out"))
+        round_rows = scored.join(marks, "type_id", "inner").checkpoint(eager=True)
+        done = (round_rows.where(F.col("_n_out") == 0)
+                .groupBy("type_id").agg(*[F.first(c).alias(c) for c in ("mean", "std", "kept", "removed", "rounds")]))
         finished.append(done)
-        changing = per_type.where(F.col("_n_out") > 0)
+        changing = round_rows.where(F.col("_n_out") > 0)
         if changing.isEmpty():
             break
-        active = (scored.where(~F.col("_out"))
-                  .join(changing.select("type_id", "_n_out"), "type_id", "inner")
-                  .select("type_id", "p",
-                          (F.col("removed") + F.col("_n_out")).cast("bigint").alias("removed"),
-                          (F.col("rounds") + 1).alias("rounds"))
-                  .checkpoint(eager=True))
+        remaining = (changing.where(~F.col("_out"))
+                     .select("type_id", "p", (F.col("removed") + F.col("_n_out")).cast("bigint").alias("removed"),
+                             (F.col("rounds") + 1).alias("rounds"),
+                             (F.col("kept") - F.col("_n_out")).alias("_left")))
+        small = remaining.where(F.col("_left") <= local_group_rows).drop("_left")
+        finished.append(small.groupBy("type_id").applyInPandas(_clip_group(sigmas), ROBUST_SCHEMA))
+        active = remaining.where(F.col("_left") > local_group_rows).drop("_left")
+        if active.isEmpty():
+            break
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)

@@ -16,8 +16,9 @@ from . import storage
 
 def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) -> DataFrame:
     """The order load: write rejected lines beside the orders, replace the
-    orders table as a whole (partitioned by region for lookups), and return
-    the stored orders."""
+    orders table as a whole (partitioned by region and sorted by system and
+    type for lookups, written by range-partitioned tasks so a busy system is
+    split over several files), and return the stored orders."""
     spark = lines.sparkSession
     # Parsed once, reused by the quarantine, the numbering and the
     # de-duplication; spills to disk rather than failing when large.
@@ -25,8 +26,7 @@ def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) ->
     try:
         orders, rejected = load.load_orders(lines, classified)
         storage.write_replace(rejected, quarantine_path)
-        storage.write_replace(orders.repartition("region_id", "system_id"), orders_path,
-                              partition_by=("region_id",))
+        storage.write_lookup_layout(orders, orders_path)
     finally:
         classified.unpersist()
     return storage.read_stored(spark, orders_path, schemas.ORDERS)
