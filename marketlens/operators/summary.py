@@ -212,3 +212,20 @@ def region_order_value(book: DataFrame) -> DataFrame:
 __all__ = ["market_summary", "book_market_summary", "market_summary_stepwise", "station_summary",
            "region_type_summary", "type_price_index", "region_order_value", "order_notional",
            "weighted_average", "two_sided", "not_null", "ORDER_KEY"]
+
+
+def with_names(summary_df: DataFrame, regions: DataFrame, systems: DataFrame, types: DataFrame) -> DataFrame:
+    """Add region, system and item-type names to a market summary.
+
+    Left joins on the dimension ids, so markets whose ids no catalogue knows
+    keep their row with null names. The catalogues are dimension tables and
+    are broadcast when their estimated size is within the broadcast bound.
+    """
+    from ..functions.joins import broadcast_if_small
+
+    r = broadcast_if_small(regions.select(F.col("regionID").alias("region_id"), F.col("regionName").alias("region_name")))
+    s = broadcast_if_small(systems.select(F.col("solarSystemID").alias("system_id"),
+                                          F.col("solarSystemName").alias("system_name")))
+    t = broadcast_if_small(types.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name")))
+    named = (summary_df.join(r, "region_id", "left").join(s, "system_id", "left").join(t, "type_id", "left"))
+    return named.select(*summary_df.columns, "region_name", "system_name", "type_name")

@@ -42,6 +42,11 @@ def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.book_market_summary(tables.book_orders(spark, tables_dir))
 
 
+def market_summary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market summary with region, system and item-type names from the catalogues."""
+    return summary.with_names(market_summary(spark, tables_dir), *tables.catalogues(spark, tables_dir))
+
+
 def store_summary_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the market summary and store it partitioned by region, sorted by
     system and type, replacing any previous copy; return the stored table."""
