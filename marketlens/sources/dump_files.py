@@ -26,7 +26,9 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = files.select("dump_file", "landed_at", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     stamp = F.regexp_extract(F.col("dump_file"), SNAPSHOT_IN_NAME, 1)
-    taken = F.when(stamp != "", F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss"))
+    part = [F.substring(stamp, a, n).cast("int") for a, n in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
+    # The stamp in the name is UTC, whatever the session time zone.
+    taken = F.when(stamp != "", F.make_timestamp(*part, F.lit("UTC")))
     return lines.select(
         F.col("dump_file"), (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("line"),
         F.coalesce(taken, F.col("landed_at")).alias("taken_at"), F.col("landed_at")

@@ -135,3 +135,15 @@ def test_late_dump_files(lines_case):
     got = snapshots.late_dump_files(lines)
     assert_same(rows_of_spark(got, ["dump_file", "taken_at", "landed_at", "delay_seconds", "overtaken_by"]),
                 _n(expected))
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, odd):
+    lines = tables.order_lines(spark, odd)
+    cols = ["type_id", "region_id", "day", "avg_sell", "sell_volume", "orders"]
+    utc = rows_of_spark(snapshots.daily_type_price(lines), cols)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = rows_of_spark(snapshots.daily_type_price(lines), cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(other, utc)
