@@ -11,19 +11,22 @@ from __future__ import annotations
 
 import argparse
 
-from .plans.pipeline import STAGES, run_pipeline
-from .session import build_session
-from .sources import tables
+from marketlens.plans.pipeline import STAGES, run_pipeline
+from marketlens.session import build_session
+from marketlens.sources import tables
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
-    parser.add_argument("stages", nargs="*", choices=[*STAGES, []], default=list(STAGES))
+    parser.add_argument("stages", nargs="*", help=f"any of {', '.join(STAGES)} (default: all)")
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for the output tables")
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     stages = args.stages or list(STAGES)
+    unknown = sorted(set(stages) - set(STAGES))
+    if unknown:
+        parser.error(f"unknown stages: {', '.join(unknown)}")
     spark = build_session(args.master)
     seed = tables.seed_lines(spark, args.tables) if "dimensions" in stages else None
     lines = tables.order_lines(spark, args.tables) if "orders" in stages else None

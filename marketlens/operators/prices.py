@@ -11,7 +11,7 @@ from ..session import ensure_checkpoint_dir
 from .dedup import distinct_content
 
 
-def approx_median_sell_price(book: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_median_sell_price(book: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median sell price per item type in one aggregation pass.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so

@@ -147,3 +147,25 @@ def test_days_are_utc_whatever_the_session_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(other, utc)
+
+
+def test_current_book_summary(lines_case):
+    lines, c = lines_case
+    state = pd.DataFrame(brute.latest_state(c), columns=["order_id", *brute.ORDER_KEY, "taken_at"])
+    state = state[state.bid.isin([0, 1])]
+    expected = []
+    for (t, r, s), g in state.groupby(["type_id", "region_id", "system_id"]):
+        buys, sells = g[g.bid == 1], g[g.bid == 0]
+        if buys.empty or sells.empty:
+            continue
+
+        def side(x):
+            vol = int(x.volume.sum())
+            notional = sum(decimal.Decimal(p) * int(v) for p, v in zip(x.price, x.volume))
+            return (float(notional) / vol if vol else None, float(min(x.price)), float(max(x.price)), vol)
+
+        b, sl = side(buys), side(sells)
+        expected.append((t, r, s, b[0], b[1], b[2], sl[0], sl[1], sl[2], b[3], sl[3]))
+    cols = ["type_id", "region_id", "system_id", "avg_buy", "min_buy", "max_buy", "avg_sell", "min_sell",
+            "max_sell", "buy_volume", "sell_volume"]
+    assert_same(rows_of_spark(snapshots.current_book_summary(lines), cols), _n(expected))
