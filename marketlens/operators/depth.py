@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..schemas import BUY, MARKET_KEY, SELL
 from .dedup import distinct_content
+from .sequence import running_sums_within
 from .summary import not_null
 
 
@@ -29,19 +29,17 @@ def book_depth_levels(book: DataFrame) -> DataFrame:
     """Every price level of every market side, numbered from the best price.
 
     Level 1 is the lowest sell or the highest buy price; ``cum_volume`` runs
-    from the best price to the level. The window runs over price levels that
-    are already aggregated (one row per distinct price), never over raw
-    orders, so a busy market contributes its distinct prices only.
+    from the best price to the level. Both are running sums over the price
+    levels of a market side (already aggregated, one row per distinct
+    price), computed over range-partitioned slices so even a market with a
+    huge number of price levels is never sorted in one task.
     """
     levels = price_levels(book)
     best_first = F.when(F.col("side") == "sell", F.col("price")).otherwise(-F.col("price"))
-    w = Window.partitionBy(*MARKET_KEY, "side").orderBy(best_first)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return levels.select(
-        *MARKET_KEY, "side", "price",
-        F.row_number().over(w).alias("level"),
-        "orders", "volume",
-        F.sum("volume").over(running).cast("bigint").alias("cum_volume"))
+    running = running_sums_within(levels, [*MARKET_KEY, "side"], [best_first],
+                                  {"level": F.lit(1).cast("bigint"), "cum_volume": "volume"})
+    return running.select(*MARKET_KEY, "side", "price", F.col("level").cast("int"), "orders", "volume",
+                          F.col("cum_volume").cast("bigint"))
 
 
 def depth_within_band(book: DataFrame, band: str = "0.05") -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..schemas import BUY, ORDER_KEY, SELL
 from ..session import ensure_checkpoint_dir
 from .dedup import distinct_content
+from .sequence import running_sums_within
 
 
 def approx_median_sell_price(book: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -42,14 +42,14 @@ def approx_distinct_types_per_system(book: DataFrame, lg_config_k: int = 14) ->
 def _weighted_median_levels(rows: DataFrame, group: list[str]) -> DataFrame:
     """Lowest price whose cumulative volume reaches half the group's volume.
 
-    Works on price levels (one row per distinct price with its volume); the
-    running volume is a window over those levels.
+    Works on price levels (one row per distinct price with its volume). The
+    running volume is a distributed running sum over range-partitioned
+    slices, and each group's total a partial aggregate, so no group is ever
+    gathered in one task.
     """
     levels = rows.groupBy(*group, "price").agg(F.sum("volume").cast("bigint").alias("_w"))
-    w = Window.partitionBy(*group).orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    cum = (levels.withColumn("_cum", F.sum("_w").over(w))
-           .withColumn("_total", F.sum("_w").over(whole)))
+    totals = levels.groupBy(*group).agg(F.sum("_w").alias("_total"))
+    cum = running_sums_within(levels, group, ["price"], {"_cum": "_w"}).join(totals, group, "inner")
     return (cum.where(F.col("_cum") * 2 >= F.col("_total"))
             .groupBy(*group).agg(F.min("price").alias("median"), F.first("_total").alias("total")))
 
