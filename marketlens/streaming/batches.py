@@ -37,3 +37,40 @@ def read_batches(spark: SparkSession, out_dir: str, table: str, schema=None,
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(int(before)))
     return df
+
+
+def read_compacted(spark: SparkSession, out_dir: str, changes: str, snapshots: str, schema,
+                   reduce, before: int | None = None) -> DataFrame | None:
+    """The current table: the newest snapshot plus the changes after it, reduced.
+
+    ``reduce`` turns rows of the table's shape into one row per key (for
+    example the highest id per content). Snapshots are written every few
+    batches by :func:`compact`, so a read never replays the whole history.
+    """
+    names = schema.fieldNames()
+    snaps = read_batches(spark, out_dir, snapshots, before=before)
+    last_snapshot = None
+    if snaps is not None:
+        last_snapshot = snaps.agg(F.max("batch_id")).collect()[0][0]
+    parts = []
+    if last_snapshot is not None:
+        parts.append(snaps.where(F.col("batch_id") == F.lit(last_snapshot)).select(*names))
+    log = read_batches(spark, out_dir, changes, before=before)
+    if log is not None:
+        if last_snapshot is not None:
+            log = log.where(F.col("batch_id") > F.lit(last_snapshot))
+        parts.append(log.select(*names))
+    if not parts:
+        return None
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return reduce(rows)
+
+
+def compact(spark: SparkSession, out_dir: str, changes: str, snapshots: str, schema, reduce,
+            batch_id: int) -> None:
+    """Write the current table as of ``batch_id`` as a snapshot (idempotent per batch)."""
+    current = read_compacted(spark, out_dir, changes, snapshots, schema, reduce, before=batch_id + 1)
+    if current is not None:
+        write_batch(current, out_dir, snapshots, batch_id)

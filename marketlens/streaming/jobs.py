@@ -50,7 +50,15 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint_dir
 PROGRESS = T.StructType([T.StructField("last_id", T.LongType()), T.StructField("lines", T.LongType())])
 
 
-def load_orders_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
+# A snapshot of the current table is written every this many batches.
+COMPACT_EVERY = 20
+
+
+def _orders_reduce(rows: DataFrame) -> DataFrame:
+    return dedup_orders(rows)
+
+
+def load_orders_batch(out_dir: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """foreachBatch body of the streaming load.
 
     Numbers the batch's non-skipped lines on from the last committed id, in
@@ -73,6 +81,9 @@ def load_orders_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
             batches.write_batch(changes, out_dir, "order_changes", batch_id)
             counted = numbered.agg(F.count("id").alias("lines"), F.max("id").alias("top")).collect()[0]
             new_last = int(counted["top"]) if counted["top"] is not None else int(last_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                batches.compact(spark, out_dir, "order_changes", "order_snapshots", schemas.ORDERS,
+                                _orders_reduce, batch_id)
             progress = spark.createDataFrame([(new_last, int(counted["lines"]))], PROGRESS)
             batches.write_batch(progress, out_dir, "progress", batch_id)
         finally:
@@ -81,18 +92,21 @@ def load_orders_batch(out_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_load_orders(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
+                       max_files_per_trigger: int = 1, available_now: bool = True,
+                       compact_every: int = COMPACT_EVERY):
     """Load dump files as they land; see :func:`current_orders` for the table."""
-    return _run(landed_lines(spark, landing_dir, max_files_per_trigger), load_orders_batch(out_dir),
-                checkpoint_dir, available_now=available_now, name=None)
+    return _run(landed_lines(spark, landing_dir, max_files_per_trigger),
+                load_orders_batch(out_dir, compact_every), checkpoint_dir, available_now=available_now)
 
 
 def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The orders table: the highest id per content over all committed batches."""
-    changes = batches.read_batches(spark, out_dir, "order_changes", schemas.ORDERS)
-    if changes is None:
+    """The orders table: the highest id per content, from the newest snapshot
+    and the order changes of the batches after it."""
+    current = batches.read_compacted(spark, out_dir, "order_changes", "order_snapshots", schemas.ORDERS,
+                                     _orders_reduce)
+    if current is None:
         return spark.createDataFrame([], schemas.ORDERS)
-    return dedup_orders(changes.select(*schemas.ORDERS.fieldNames()))
+    return current
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -150,7 +164,8 @@ STATE = T.StructType([
 
 
 def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int = 1, available_now: bool = True):
+                              max_files_per_trigger: int = 1, available_now: bool = True,
+                              compact_every: int = COMPACT_EVERY):
     """Keep the newest sighting per order id as snapshots land.
 
     A streaming aggregation holds, per order id, the greatest (taken_at,
@@ -167,15 +182,20 @@ def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(batch, out_dir, "order_state_changes", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            batches.compact(batch.sparkSession, out_dir, "order_state_changes", "order_state_snapshots", STATE,
+                            snapshots.newest_per_order, batch_id)
     return _run(rows, process, checkpoint_dir, output_mode="update", available_now=available_now)
 
 
 def current_order_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current-orders table: per order id, the newest state over all batches."""
-    changes = batches.read_batches(spark, out_dir, "order_state_changes", STATE)
-    if changes is None:
+    """The current-orders table: per order id, the newest state, from the
+    newest snapshot and the changes after it."""
+    current = batches.read_compacted(spark, out_dir, "order_state_changes", "order_state_snapshots", STATE,
+                                     snapshots.newest_per_order)
+    if current is None:
         return spark.createDataFrame([], STATE).select(*snapshots.STATE_COLUMNS)
-    return snapshots.newest_per_order(changes.select(*STATE.fieldNames())).select(*snapshots.STATE_COLUMNS)
+    return current.select(*snapshots.STATE_COLUMNS)
 
 
 # --- hourly counts with a lateness allowance -----------------------------------

@@ -53,9 +53,11 @@ def _two_runs(tmp_path, pdf, run):
     return out
 
 
-def test_stream_load_resumes_without_loss_or_repeats(spark, tmp_path, dirty):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_stream_load_resumes_without_loss_or_repeats(spark, tmp_path, dirty, compact_every):
     d, pdf = dirty
-    out = _two_runs(tmp_path, pdf, lambda l, o, c: jobs.stream_load_orders(spark, l, o, c))
+    out = _two_runs(tmp_path, pdf, lambda l, o, c: jobs.stream_load_orders(spark, l, o, c,
+                                                                          compact_every=compact_every))
     batch_orders, batch_rejected = load.load_orders(tables.order_lines(spark, d))
     cols = list(schemas.ORDER_KEY)
     assert_same(rows_of_spark(jobs.current_orders(spark, out), cols), rows_of_spark(batch_orders, cols))
@@ -101,9 +103,9 @@ def test_stream_latest_state_ignores_late_older_snapshots(spark, tmp_path, dirty
     newest_first = list(pdf.groupby("dump_file").taken_at.min().sort_values(ascending=False).index)
     landing, out, ckpt = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(landing, pdf, newest_first[:1])
-    jobs.stream_latest_order_state(spark, str(landing), out, ckpt)
+    jobs.stream_latest_order_state(spark, str(landing), out, ckpt, compact_every=1)
     land(landing, pdf, newest_first[1:], start_rank=1)
-    jobs.stream_latest_order_state(spark, str(landing), out, ckpt)
+    jobs.stream_latest_order_state(spark, str(landing), out, ckpt, compact_every=1)
     cols = list(snapshots.STATE_COLUMNS)
     expected = snapshots.latest_order_state(tables.order_lines(spark, d))
     assert_same(rows_of_spark(jobs.current_order_state(spark, out), cols), rows_of_spark(expected, cols))
