@@ -193,3 +193,16 @@ def test_diff_and_upsert(spark, seed_case):
     assert_same(rows_of_spark(up, ["dim", "id", "region_id", "name"]), expected)
     again = dims.upsert_dimensions(up, catalogue)
     assert_same(rows_of_spark(again, ["dim", "id", "region_id", "name"]), expected)
+
+
+def test_key_violations_and_export_cap(spark):
+    from marketlens.operators.dedup import key_violations
+    # Made-up dimension rows: id 2 repeated, one null id.
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "id int, name string")
+    got = {(r.id, r.n) for r in key_violations(df, ["id"]).collect()}
+    assert got == {(None, 1), (2, 2)}
+    regions = spark.createDataFrame([(i, f"R{i}") for i in range(5)], "regionID int, regionName string")
+    systems = spark.createDataFrame([], "solarSystemID int, regionID int, solarSystemName string")
+    types = spark.createDataFrame([], "typeID int, typeName string, marketGroupID int")
+    lines, _ = dims.export_dimensions(regions, systems, types, limit=3)
+    assert sorted(r.id for r in lines.collect()) == [0, 1, 2]
