@@ -77,9 +77,10 @@ def market_summary(orders: DataFrame, system_id: int | None = None,
 
     ``orders`` is expected free of duplicates (the output of duplicate
     removal). Null market keys never form a market and bids other than 0
-    (sell) and 1 (buy) are ignored. ``swap_volumes=True`` returns the stored
-    layout of the original tool, whose positional insert put the sell volume
-    in ``buy_volume`` and the buy volume in ``sell_volume``.
+    (sell) and 1 (buy) are ignored. ``swap_volumes=True`` returns the two
+    volumes in each other's columns - the layout of summary tables filled by
+    a positional insert that lists the sell volume first - for comparison
+    with such tables.
     """
     rows = not_null(orders, MARKET_KEY)
     if system_id is not None:
@@ -100,7 +101,7 @@ def book_market_summary(book: DataFrame) -> DataFrame:
 def market_summary_stepwise(orders: DataFrame) -> DataFrame:
     """Each side aggregated on its own and the two joined on the market key.
 
-    The original two-query form, kept to check :func:`market_summary`.
+    The two-query form of the summary, kept to check :func:`market_summary`.
     """
     rows = not_null(orders, MARKET_KEY)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens.plans import book, reference_sql
+from marketlens.plans import book, sql_statements
 from tests.compare import check_against_sql
 
 # job name -> name of the SQL statement that states its result
@@ -33,10 +33,10 @@ CASES = {
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_job_matches_sql_on_dirty_tables(spark, odd, job):
     df = getattr(book, job)(spark, odd)
-    check_against_sql(df, odd, reference_sql.statement(CASES[job]))
+    check_against_sql(df, odd, sql_statements.statement(CASES[job]))
 
 
 @pytest.mark.parametrize("job", ["market_summary", "dedup_orders", "load_report", "hub_volume_share"])
 def test_job_matches_sql_at_scale(spark, sf001, job):
     df = getattr(book, job)(spark, sf001)
-    check_against_sql(df, sf001, reference_sql.statement(CASES[job]))
+    check_against_sql(df, sf001, sql_statements.statement(CASES[job]))

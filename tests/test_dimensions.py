@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from marketlens.operators import dimensions as dims
-from marketlens.plans import reference_sql
+from marketlens.plans import sql_statements
 from marketlens.sources import tables
 from tests.compare import assert_same, check_against_sql, rows_of_spark
 
@@ -98,7 +98,7 @@ def test_export_matches_sql_and_round_trips(spark, seed_case):
     d, _, _ = seed_case
     regions, systems, types = tables.catalogues(spark, d)
     lines, left_out = dims.export_dimensions(regions, systems, types)
-    check_against_sql(lines, d, reference_sql.statement("export_dimensions"))
+    check_against_sql(lines, d, sql_statements.statement("export_dimensions"))
     back, invalid = dims.load_dimensions(lines.select(
         "dim", "id", "line", lines["dim"].alias("seed_file"), lines["id"].cast("long").alias("line_no")))
     assert invalid.count() == 0
