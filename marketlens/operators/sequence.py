@@ -79,16 +79,24 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], out_col: str
     return numbered.withColumn(out_col, (F.col("_before") + 1).cast("bigint")).drop("_before")
 
 
+# Groups up to this many rows are summed with an ordinary window, one group
+# per task; larger groups go through the sliced computation.
+MAX_WINDOW_GROUP_ROWS = 1 << 20
+
+
 def running_sums_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                        values: Mapping[str, Column | str], num_slices: int | None = None) -> DataFrame:
+                        values: Mapping[str, Column | str], num_slices: int | None = None,
+                        max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """For each ``out_col: value`` add the inclusive running sum of ``value``
     within each group of ``group``, following ``order`` - ascending
     expressions that are unique within a group.
 
-    Computed as the global running sum over (group, order) minus the global
-    running sum before the group's first row. The per-group bases are one row
-    per group, joined back on the group key (adaptive execution splits a
-    skewed group's rows over several tasks for that join).
+    Groups are first counted (a partial aggregate). Groups of at most
+    ``max_group_rows`` rows use an ordinary window, one bounded group per
+    task. Larger groups - there can be at most total/``max_group_rows`` of
+    them, so their keys are broadcast - are summed over range-partitioned
+    slices: the global running sum over (group, order) minus its value
+    before the group's first row. No group is ever sorted whole in one task.
     """
     group = list(group)
     order_cols = _order_exprs(order)
@@ -97,12 +105,28 @@ def running_sums_within(df: DataFrame, group: Sequence[str], order: Sequence[Col
     for i, n in enumerate(names):
         v = values[n]
         staged = staged.withColumn(f"_w_{i}", F.col(v) if isinstance(v, str) else v)
-    before = exclusive_prefix_sums(staged, [*[F.col(g) for g in group], *order_cols],
+    big = (staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > max_group_rows).select(*group))
+    w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        out = rows
+        for i, n in enumerate(names):
+            out = out.withColumn(n, F.sum(f"_w_{i}").over(w))
+        return out.drop(*[f"_w_{i}" for i in range(len(names))])
+
+    if big.isEmpty():
+        return windowed(staged)
+    big = F.broadcast(big)
+    small_part = windowed(staged.join(big, group, "left_anti"))
+    hot = staged.join(big, group, "left_semi")
+    before = exclusive_prefix_sums(hot, [*[F.col(g) for g in group], *order_cols],
                                    {f"_p_{i}": f"_w_{i}" for i in range(len(names))}, num_slices)
     first = before.groupBy(*group).agg(
         F.min(F.struct(*order_cols, *[F.col(f"_p_{i}") for i in range(len(names))])).alias("_first"))
     bases = first.select(*group, *[F.col(f"_first._p_{i}").alias(f"_b_{i}") for i in range(len(names))])
-    out = before.join(bases, group, "inner")
+    hot_part = before.join(F.broadcast(bases), group, "inner")
     for i, n in enumerate(names):
-        out = out.withColumn(n, F.col(f"_p_{i}") - F.col(f"_b_{i}") + F.col(f"_w_{i}"))
-    return out.drop(*[f"_{k}_{i}" for i in range(len(names)) for k in ("w", "p", "b")])
+        hot_part = hot_part.withColumn(n, F.col(f"_p_{i}") - F.col(f"_b_{i}") + F.col(f"_w_{i}"))
+    hot_part = hot_part.drop(*[f"_{k}_{i}" for i in range(len(names)) for k in ("w", "p", "b")])
+    return small_part.unionByName(hot_part)

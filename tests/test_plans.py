@@ -80,3 +80,19 @@ def test_load_report_laws(spark, odd):
     assert kept == dedup.dedup_orders(raw).count()
     assert report.where("rows_removed < 0").count() == 0
     assert report.agg(F.sum("rows_in")).first()[0] == raw.count()
+
+
+def test_running_sums_within_split_large_groups(spark):
+    from marketlens.operators.sequence import running_sums_within
+    # Made-up levels: one group far larger than the others.
+    rows = [(1, i, i % 7) for i in range(500)] + [(g, i, 1) for g in range(2, 6) for i in range(5)]
+    df = spark.createDataFrame(rows, "g int, price int, w int")
+    expected = {}
+    for g in {r[0] for r in rows}:
+        acc = 0
+        for _, p, w in sorted(r for r in rows if r[0] == g):
+            acc += w
+            expected[(g, p)] = acc
+    for limit in (1 << 20, 50):
+        got = running_sums_within(df, ["g"], ["price"], {"cum": "w"}, num_slices=7, max_group_rows=limit)
+        assert {(r.g, r.price): r.cum for r in got.collect()} == expected
