@@ -96,3 +96,18 @@ def test_running_sums_within_split_large_groups(spark):
     for limit in (1 << 20, 50):
         got = running_sums_within(df, ["g"], ["price"], {"cum": "w"}, num_slices=7, max_group_rows=limit)
         assert {(r.g, r.price): r.cum for r in got.collect()} == expected
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf0001):
+    for name in ("top_types_by_turnover", "cheapest_sources_per_type", "top_margins_per_region"):
+        plan = plan_text(getattr(book, name)(spark, sf0001))
+        assert "WindowGroupLimit" in plan, name
+
+
+def test_line_numbering_never_sorts_all_lines_in_one_task(spark, odd):
+    lines = tables.order_lines(spark, odd)
+    plan = plan_text(load.numbered_lines(lines))
+    # Windows over lines are partitioned by file and chunk; the only
+    # single-partition step is the window over per-slice totals.
+    assert "Window [row_number()" in plan and "[dump_file#" in plan
+    assert plan.count("SinglePartition") <= 1
