@@ -105,26 +105,44 @@ def price_outlier_orders(book: DataFrame, factor: int = 10) -> DataFrame:
 _TIE_MARGIN = 1e-9
 
 
-def _clip_group(sigmas: float):
-    """Finish the clipping of one type's remaining prices in a pandas batch."""
+def _clip_types(sigmas: float):
+    """Finish the clipping of many types' remaining prices in one pandas batch.
+
+    All types of the batch advance together, one vectorised round at a
+    time: per-type mean and population deviation, marks, removal; a type
+    leaves the batch once a round removes nothing from it.
+    """
     import numpy as np
     import pandas as pd
 
     def clip(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        p = pdf["p"].to_numpy(dtype="float64")
-        removed = int(pdf["removed"].iloc[0])
-        rounds = int(pdf["rounds"].iloc[0])
-        while True:
-            mean, std = float(p.mean()), float(p.std())
-            bound = sigmas * std * (1 + _TIE_MARGIN) + abs(mean) * _TIE_MARGIN * 1e-3
-            keep = ~(np.abs(p - mean) > bound)
-            if keep.all():
+        cur = pdf[["type_id", "p"]].copy()
+        state = pdf.groupby("type_id", sort=False)[["removed", "rounds"]].first()
+        results = []
+        while len(cur):
+            grouped = cur.groupby("type_id", sort=False)["p"]
+            stats = pd.DataFrame({"mean": grouped.mean(), "std": grouped.std(ddof=0).fillna(0.0),
+                                  "kept": grouped.size()})
+            row_mean = cur["type_id"].map(stats["mean"]).to_numpy()
+            row_std = cur["type_id"].map(stats["std"]).to_numpy()
+            bound = sigmas * row_std * (1 + _TIE_MARGIN) + np.abs(row_mean) * _TIE_MARGIN * 1e-3
+            out = np.abs(cur["p"].to_numpy() - row_mean) > bound
+            n_out = pd.Series(out, index=cur.index).groupby(cur["type_id"], sort=False).sum()
+            stats["n_out"] = n_out.reindex(stats.index).fillna(0).astype("int64")
+            final = stats[stats["n_out"] == 0]
+            if len(final):
+                results.append(final.join(state).reset_index())
+            changing = stats.index[stats["n_out"] > 0]
+            if len(changing) == 0:
                 break
-            removed += int((~keep).sum())
-            rounds += 1
-            p = p[keep]
-        return pd.DataFrame({"type_id": [int(pdf["type_id"].iloc[0])], "mean": [mean], "std": [std],
-                             "kept": [len(p)], "removed": [removed], "rounds": [rounds]})
+            state.loc[changing, "removed"] += stats.loc[changing, "n_out"].to_numpy()
+            state.loc[changing, "rounds"] += 1
+            keep = ~out & cur["type_id"].isin(changing).to_numpy()
+            cur = cur[keep]
+        if not results:
+            return pd.DataFrame({"type_id": [], "mean": [], "std": [], "kept": [], "removed": [], "rounds": []})
+        done = pd.concat(results, ignore_index=True)
+        return done[["type_id", "mean", "std", "kept", "removed", "rounds"]]
     return clip
 
 
@@ -135,27 +153,40 @@ def robust_type_price(book: DataFrame, sigmas: float = 3.0, max_rounds: int = 10
                       local_group_rows: int = 200_000) -> DataFrame:
     """Sell price per type after repeated ``sigmas``-sigma clipping.
 
-    Every round computes the mean and population standard deviation of each
-    type's remaining prices in one distributed aggregation, marks the prices
-    farther than ``sigmas`` deviations from the mean, and counts the marks
-    per type. One checkpoint per round holds the marked rows with their
-    type's statistics; from it, types whose round removed nothing are final
-    and leave the loop, and the unmarked rows of the other types go into the
-    next round. The loop therefore only ever touches types still changing,
-    and the checkpoint keeps each round's lineage short.
-
-    A still-changing type whose remaining prices number at most
-    ``local_group_rows`` finishes all its remaining rounds in one grouped
-    pandas step (a bounded group per task); larger types keep iterating in
-    distributed rounds, so no unbounded group is ever gathered in one task.
+    Types are first counted (a partial aggregate). Types with at most
+    ``local_group_rows`` prices are clipped completely in one pandas step,
+    many types per batch (grouped by a hash bucket of the type id) and all
+    their rounds at once. Larger types
+    (at most total/``local_group_rows`` of them, so their ids are broadcast)
+    are clipped in distributed rounds: each round computes the mean and
+    population standard deviation of every such type in one aggregation,
+    marks the prices farther than ``sigmas`` deviations from the mean and
+    checkpoints the marked rows; types whose round removed nothing are
+    final, and once a type is down to ``local_group_rows`` prices it
+    finishes in the pandas step too. No unbounded group is ever gathered in
+    one task, and each round's lineage stays short.
     """
     spark = book.sparkSession
     ensure_checkpoint_dir(spark)
-    active = (distinct_content(book)
-              .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
-              .select("type_id", F.col("price").cast("double").alias("p"),
-                      F.lit(0).cast("bigint").alias("removed"), F.lit(0).alias("rounds")))
-    finished: list[DataFrame] = []
+    base = (distinct_content(book)
+            .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
+            .select("type_id", F.col("price").cast("double").alias("p"),
+                    F.lit(0).cast("bigint").alias("removed"), F.lit(0).alias("rounds")))
+    clip = _clip_types(sigmas)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def clip_bounded(rows: DataFrame) -> DataFrame:
+        # Many bounded types per pandas batch: grouped by a hash bucket of the type.
+        bucket = F.pmod(F.xxhash64("type_id"), F.lit(buckets))
+        return rows.groupBy(bucket.alias("_bucket")).applyInPandas(clip, ROBUST_SCHEMA)
+
+    big = (base.groupBy("type_id").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > local_group_rows).select("type_id"))
+    if big.isEmpty():
+        return clip_bounded(base)
+    big = F.broadcast(big)
+    finished: list[DataFrame] = [clip_bounded(base.join(big, "type_id", "left_anti"))]
+    active = base.join(big, "type_id", "left_semi")
     for _ in range(max_rounds):
         stats = active.groupBy("type_id").agg(
             F.avg("p").alias("mean"), F.stddev_pop("p").alias("std"), F.count(F.lit(1)).alias("kept"))
@@ -176,7 +207,7 @@ def robust_type_price(book: DataFrame, sigmas: float = 3.0, max_rounds: int = 10
                              (F.col("rounds") + 1).alias("rounds"),
                              (F.col("kept") - F.col("_n_out")).alias("_left")))
         small = remaining.where(F.col("_left") <= local_group_rows).drop("_left")
-        finished.append(small.groupBy("type_id").applyInPandas(_clip_group(sigmas), ROBUST_SCHEMA))
+        finished.append(clip_bounded(small))
         active = remaining.where(F.col("_left") > local_group_rows).drop("_left")
         if active.isEmpty():
             break

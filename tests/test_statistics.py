@@ -101,3 +101,15 @@ def test_anomaly_scores_flag_planted_outliers(spark):
     flagged = {r.id for r in scored.where("anomaly").collect()}
     assert {1000, 1001} <= flagged
     assert len(flagged) <= 4
+
+
+def test_robust_distributed_rounds_match_grouped_step(spark, odd):
+    book = tables.book_orders(spark, odd)
+    local = {r.type_id: r for r in prices.robust_type_price(book).collect()}
+    spread = {r.type_id: r for r in prices.robust_type_price(book, local_group_rows=3).collect()}
+    assert set(local) == set(spread)
+    for t, a in local.items():
+        b = spread[t]
+        assert (a.kept, a.removed, a.rounds) == (b.kept, b.removed, b.rounds), t
+        assert a.mean == pytest.approx(b.mean, rel=1e-9)
+        assert a.std == pytest.approx(b.std, rel=1e-9, abs=1e-9 * abs(a.mean))
