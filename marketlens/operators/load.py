@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.joins import broadcast_if_small
-from ..schemas import ORDER_COLUMNS, ORDER_KEY
+from ..schemas import ORDER_COLUMNS
 from ..sources.dump_lines import classify_lines
 from .dedup import dedup_orders
 from .sequence import exclusive_prefix_sum
@@ -139,6 +139,3 @@ def staged_rows_from_lines(lines: DataFrame, staging: DataFrame) -> DataFrame:
             .withColumn("id", (F.col("_base") + F.col("_n")).cast("bigint"))
             .select(*ORDER_COLUMNS))
 
-
-__all__ = ["number_lines", "numbered_lines", "accepted_orders", "quarantine", "load_orders",
-           "load_orders_latest_per_order", "dump_file_report", "staged_rows_from_lines", "ORDER_KEY"]

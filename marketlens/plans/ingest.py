@@ -97,3 +97,8 @@ def rolling_type_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.late_dump_files(tables.order_lines(spark, tables_dir))
+
+
+def snapshot_market_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best ask, best bid and spread of every two-sided market in every dump snapshot."""
+    return snapshots.snapshot_market_spread(tables.order_lines(spark, tables_dir))

@@ -169,3 +169,18 @@ def test_current_book_summary(lines_case):
     cols = ["type_id", "region_id", "system_id", "avg_buy", "min_buy", "max_buy", "avg_sell", "min_sell",
             "max_sell", "buy_volume", "sell_volume"]
     assert_same(rows_of_spark(snapshots.current_book_summary(lines), cols), _n(expected))
+
+
+def test_snapshot_market_spread(lines_case):
+    lines, c = lines_case
+    acc = c[(~c.skipped) & c.reason.isna() & c.bid.isin([0, 1])]
+    expected = []
+    for (f, t, r, s), g in acc.groupby(["dump_file", "type_id", "region_id", "system_id"]):
+        sells, buys = g[g.bid == 0], g[g.bid == 1]
+        if sells.empty or buys.empty:
+            continue
+        ask, bid = min(sells.price), max(buys.price)
+        expected.append((f, g.taken_at.iloc[0], t, r, s, ask, bid, ask - bid, len(sells), len(buys)))
+    cols = ["dump_file", "taken_at", "type_id", "region_id", "system_id", "best_ask", "best_bid", "spread",
+            "sell_orders", "buy_orders"]
+    assert_same(rows_of_spark(snapshots.snapshot_market_spread(lines), cols), _n(expected))
