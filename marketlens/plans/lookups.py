@@ -1,15 +1,21 @@
-"""Registered lookup queries: choose the region, system and item to look up
-from the staged book (the busiest ones), store the summary, then fetch."""
+"""Lookups of the busiest markets in the stored summary.
+
+Each job picks what to look up from the staged book - the system or region
+with the most staged rows, and within it the most-traded item - stores the
+market summary in its lookup layout, and fetches the matching rows. The
+stored layout lets a region lookup read one partition directory and a system
+or item lookup skip row groups by their statistics.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import storage
-from marketlens.operators import summary
-from marketlens.session import work_path
-from marketlens.sources import tables
+from ..operators import summary
+from ..session import work_path
+from ..sources import tables
+from . import sql_statements, storage
 
 
 def _top(df: DataFrame, column: str) -> int | None:
@@ -19,25 +25,28 @@ def _top(df: DataFrame, column: str) -> int | None:
 
 
 def busiest_system(book: DataFrame) -> tuple[int | None, int | None]:
+    """(region, system): the system with the most rows and its most frequent region."""
     s = _top(book, "system_id")
     r = _top(book.where(F.col("system_id") == s), "region_id") if s is not None else None
     return r, s
 
 
-def _stored_summary(spark: SparkSession, sf_dir: str) -> str:
+def _stored_summary(spark: SparkSession, tables_dir: str) -> str:
     path = work_path(spark, "lookup_summary", unique=True)
-    storage.store_summary_for_lookup(summary.book_market_summary(tables.book_orders(spark, sf_dir)), path)
+    storage.store_summary_for_lookup(summary.book_market_summary(tables.book_orders(spark, tables_dir)), path)
     return path
 
 
-def lookup_system_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    book = tables.book_orders(spark, sf_dir)
+def lookup_system_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All summary rows of the busiest system."""
+    book = tables.book_orders(spark, tables_dir)
     r, s = busiest_system(book)
-    return storage.lookup_system(spark, _stored_summary(spark, sf_dir), r, s)
+    return storage.lookup_system(spark, _stored_summary(spark, tables_dir), r, s)
 
 
-def lookup_item_in_system(spark: SparkSession, sf_dir: str) -> DataFrame:
-    book = tables.book_orders(spark, sf_dir)
+def lookup_item_in_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary row of the busiest two-sided item in the busiest system."""
+    book = tables.book_orders(spark, tables_dir)
     r, s = busiest_system(book)
     in_s = book.where(F.col("system_id") == s)
     two_sided = (in_s.groupBy("type_id").agg(F.count(F.lit(1)).alias("n"),
@@ -46,25 +55,22 @@ def lookup_item_in_system(spark: SparkSession, sf_dir: str) -> DataFrame:
                  .where((F.col("sells") > 0) & (F.col("buys") > 0) & F.col("type_id").isNotNull())
                  .orderBy(F.col("n").desc(), F.col("type_id").asc()).first())
     t = two_sided["type_id"] if two_sided is not None else -1
-    return storage.lookup_system(spark, _stored_summary(spark, sf_dir), r, s, t)
+    return storage.lookup_system(spark, _stored_summary(spark, tables_dir), r, s, t)
 
 
-def lookup_region_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    book = tables.book_orders(spark, sf_dir)
+def lookup_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All summary rows of the busiest region."""
+    book = tables.book_orders(spark, tables_dir)
     r = _top(book, "region_id")
-    return storage.lookup_region(spark, _stored_summary(spark, sf_dir), r)
+    return storage.lookup_region(spark, _stored_summary(spark, tables_dir), r)
 
 
-def lookup_item_in_region(spark: SparkSession, sf_dir: str) -> DataFrame:
-    book = tables.book_orders(spark, sf_dir)
+def lookup_item_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest item of the busiest region, in each of the region's systems."""
+    book = tables.book_orders(spark, tables_dir)
     r = _top(book, "region_id")
     t = _top(book.where(F.col("region_id") == r), "type_id")
-    return storage.lookup_region(spark, _stored_summary(spark, sf_dir), r, t)
-
-
-def _summary_sql() -> str:
-    from marketlens.plans import sql_statements
-    return sql_statements.statement("market_summary")
+    return storage.lookup_region(spark, _stored_summary(spark, tables_dir), r, t)
 
 
 _BUSIEST = """
@@ -82,8 +88,8 @@ t_reg AS (SELECT type_id FROM book_orders WHERE region_id = (SELECT region_id FR
 """
 
 
-def lookup_sql(kind: str) -> str:
-    """SQL stating what each lookup returns, parameters chosen the same way."""
+def _lookup_sql(kind: str) -> str:
+    """SQL stating what a lookup returns, with its parameters chosen the same way."""
     where = {
         "system": "system_id = (SELECT system_id FROM s) AND region_id = (SELECT region_id FROM r)",
         "item_in_system": ("system_id = (SELECT system_id FROM s) AND region_id = (SELECT region_id FROM r) "
@@ -91,4 +97,12 @@ def lookup_sql(kind: str) -> str:
         "region": "region_id = (SELECT region_id FROM rr)",
         "item_in_region": "region_id = (SELECT region_id FROM rr) AND type_id = (SELECT type_id FROM t_reg)",
     }[kind]
-    return f"WITH {_BUSIEST.strip()},\nsummary AS ({_summary_sql()})\nSELECT * FROM summary WHERE {where}"
+    summary_sql = sql_statements.statement("market_summary")
+    return f"WITH {_BUSIEST.strip()},\nsummary AS ({summary_sql})\nSELECT * FROM summary WHERE {where}"
+
+
+# What each lookup returns, as SQL over the staged book.
+LOOKUP_SYSTEM_SUMMARY_SQL = _lookup_sql("system")
+LOOKUP_ITEM_IN_SYSTEM_SQL = _lookup_sql("item_in_system")
+LOOKUP_REGION_SUMMARY_SQL = _lookup_sql("region")
+LOOKUP_ITEM_IN_REGION_SQL = _lookup_sql("item_in_region")

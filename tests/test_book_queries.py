@@ -40,3 +40,14 @@ def test_job_matches_sql_on_dirty_tables(spark, odd, job):
 def test_job_matches_sql_at_scale(spark, sf001, job):
     df = getattr(book, job)(spark, sf001)
     check_against_sql(df, sf001, sql_statements.statement(CASES[job]))
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("lookup_system_summary", "LOOKUP_SYSTEM_SUMMARY_SQL"),
+    ("lookup_item_in_system", "LOOKUP_ITEM_IN_SYSTEM_SQL"),
+    ("lookup_region_summary", "LOOKUP_REGION_SUMMARY_SQL"),
+    ("lookup_item_in_region", "LOOKUP_ITEM_IN_REGION_SQL"),
+])
+def test_lookups_match_sql(spark, odd, job, sql):
+    from marketlens.plans import lookups
+    check_against_sql(getattr(lookups, job)(spark, odd), odd, getattr(lookups, sql))
