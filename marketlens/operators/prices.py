@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
 from ..schemas import BUY, ORDER_KEY, SELL
 from ..session import ensure_checkpoint_dir
 from .dedup import distinct_content
@@ -80,13 +81,14 @@ def price_outlier_orders(book: DataFrame, factor: int = 10) -> DataFrame:
     Sells above ``factor`` x the type's sell median and buys below the buy
     median / ``factor``; compared exactly in decimal. Content duplicates count
     once, represented by their highest id. The per-type medians are one row
-    per type; the planner broadcasts them when their measured size allows.
+    per type and are broadcast when their estimated size is within the
+    broadcast bound, so a busy type's orders are never gathered by a join.
     """
     rows = (book.groupBy(*ORDER_KEY).agg(F.max("id").alias("id"))
             .where(F.col("type_id").isNotNull() & F.col("price").isNotNull() & F.col("bid").isin(SELL, BUY)))
     medians = type_median_price(book).select("type_id", "median_sell", "median_buy")
     f = F.lit(factor).cast("decimal(10,0)")
-    joined = rows.join(medians, "type_id", "inner")
+    joined = rows.join(broadcast_if_small(medians), "type_id", "inner")
     is_sell = F.col("bid") == SELL
     flagged = joined.where(
         (is_sell & F.col("median_sell").isNotNull() & (F.col("price") > f * F.col("median_sell")))
@@ -233,10 +235,11 @@ def price_anomaly_scores(book: DataFrame, threshold: float = 5.0, accuracy: int
             .withColumn("lp", F.log10(F.col("price").cast("double"))))
     centre = rows.groupBy("type_id", "side").agg(
         F.percentile_approx("lp", 0.5, accuracy).alias("log_median"), F.count(F.lit(1)).alias("n_fit"))
-    dev = rows.join(centre, ["type_id", "side"], "inner").withColumn("_ad", F.abs(F.col("lp") - F.col("log_median")))
+    dev = (rows.join(broadcast_if_small(centre), ["type_id", "side"], "inner")
+           .withColumn("_ad", F.abs(F.col("lp") - F.col("log_median"))))
     spread = dev.groupBy("type_id", "side").agg(F.percentile_approx("_ad", 0.5, accuracy).alias("log_mad"))
     model = centre.join(spread, ["type_id", "side"], "inner")
-    scored = rows.join(model, ["type_id", "side"], "inner")
+    scored = rows.join(broadcast_if_small(model), ["type_id", "side"], "inner")
     diff = F.abs(F.col("lp") - F.col("log_median"))
     scale = F.col("log_mad") * F.lit(1.4826)
     score: Column = (F.when(scale > 0, diff / scale)
