@@ -63,6 +63,16 @@ def distinct_content(raw: DataFrame, columns: Sequence[str] = ORDER_KEY) -> Data
     return raw.select(*columns).distinct()
 
 
+def distinct_systems(orders: DataFrame) -> DataFrame:
+    """The systems that have orders (null system ids left out)."""
+    return orders.select("system_id").where(F.col("system_id").isNotNull()).distinct()
+
+
+def order_groups(raw: DataFrame) -> DataFrame:
+    """Per group of equal content: the highest id and the number of rows."""
+    return raw.groupBy(*ORDER_KEY).agg(F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
+
+
 def surviving_ids_stepwise(raw: DataFrame) -> DataFrame:
     """The two-branch form of duplicate removal, kept to check the fused one.
 
@@ -71,7 +81,7 @@ def surviving_ids_stepwise(raw: DataFrame) -> DataFrame:
     equals :func:`dedup_orders`; it costs two aggregates, a union and a join.
     """
     rows = raw.where(F.col("system_id").isNotNull())
-    groups = rows.groupBy(*ORDER_KEY).agg(F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    groups = order_groups(rows)
     repeated = groups.where(F.col("n") > 1).select("id")
     single = groups.where(F.col("n") == 1).select("id")
     ids = repeated.unionByName(single).distinct()

@@ -156,3 +156,12 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert all((p is None and q is None) or p == pytest.approx(q, rel=1e-12) for p, q in zip(x, y))
+
+
+def test_groups_and_systems(spark, odd):
+    from marketlens.sources import tables
+    raw = tables.book_orders(spark, odd)
+    groups = dedup.order_groups(raw)
+    assert groups.agg(F.sum("n")).first()[0] == raw.count()
+    systems = {r.system_id for r in dedup.distinct_systems(dedup.dedup_orders(raw)).collect()}
+    assert systems == {r.system_id for r in raw.where("system_id is not null").select("system_id").distinct().collect()}
