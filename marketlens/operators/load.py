@@ -29,9 +29,9 @@ def number_lines(lines: DataFrame, include: Column, out_col: str = "id",
     """Number the rows where ``include`` holds: start+1, start+2, ... in order
     of ``file_order`` (the file name by default), then line_no.
 
-    Only the included rows are returned. One scan feeds both the chunk
-    counts and the local numbers: the counts are the largest local number
-    of each chunk.
+    Only the included rows are returned. The chunk counts are a partial
+    aggregate (no sort); only the numbering inside chunks sorts, one chunk
+    per window group.
     """
     file_order = tuple(file_order)
     if "dump_file" not in file_order:
@@ -41,7 +41,7 @@ def number_lines(lines: DataFrame, include: Column, out_col: str = "id",
     members = chunked.where(F.col("_in"))
     w = Window.partitionBy(*file_order, "_chunk").orderBy("line_no")
     local = members.withColumn("_local", F.row_number().over(w))
-    counts = local.groupBy(*file_order, "_chunk").agg(F.max("_local").alias("_n"))
+    counts = members.groupBy(*file_order, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = exclusive_prefix_sum(counts, [*file_order, "_chunk"], "_n", "_offset").drop("_n")
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = (local.join(broadcast_if_small(offsets), [*file_order, "_chunk"], "inner")
