@@ -165,3 +165,21 @@ def test_groups_and_systems(spark, odd):
     assert groups.agg(F.sum("n")).first()[0] == raw.count()
     systems = {r.system_id for r in dedup.distinct_systems(dedup.dedup_orders(raw)).collect()}
     assert systems == {r.system_id for r in raw.where("system_id is not null").select("system_id").distinct().collect()}
+
+
+def test_two_dump_files_number_on_in_name_order(spark, tmp_path):
+    # Two made-up dump files; the second uses CRLF line ends and a blank line.
+    header = "order_id,region_id,system_id,station_id,type_id,bid,price,min_volume,vol_remain"
+    (tmp_path / "market-20261102T180000-0000000.csv").write_text(
+        f"{header}\n1,1,10,100,34,0,5.00,1,9\n2,1,10,100,34,1,4.00,1,3\n")
+    (tmp_path / "market-20261102T190000-0000000.csv").write_bytes(
+        f"{header}\r\n3,1,10,100,34,0,6.00,1,2\r\n\r\n4,1,10,100,35,0,7.00,1,1\r\n".encode())
+    lines = read_dump_files(spark, str(tmp_path))
+    assert lines.count() == 3 + 4
+    taken = {r.dump_file: r.taken_at for r in lines.select("dump_file", "taken_at").distinct().collect()}
+    assert sorted(t.hour for t in taken.values()) == [18, 19]
+    numbered = sorted((r.dump_file[16:18], r.line_no, r.id) for r in load.numbered_lines(lines).collect())
+    assert [n[2] for n in numbered] == [1, 2, 3, 4]
+    orders, rejected = load.load_orders(lines)
+    assert rejected.count() == 0
+    assert sorted((r.id, r.volume) for r in orders.collect()) == [(1, 9), (2, 3), (3, 2), (4, 1)]
