@@ -102,3 +102,8 @@ def late_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_market_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best ask, best bid and spread of every two-sided market in every dump snapshot."""
     return snapshots.snapshot_market_spread(tables.order_lines(spark, tables_dir))
+
+
+def market_spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spread history per two-sided market from the dump snapshots."""
+    return snapshots.market_spread_history(tables.order_lines(spark, tables_dir))

@@ -184,3 +184,21 @@ def test_snapshot_market_spread(lines_case):
     cols = ["dump_file", "taken_at", "type_id", "region_id", "system_id", "best_ask", "best_bid", "spread",
             "sell_orders", "buy_orders"]
     assert_same(rows_of_spark(snapshots.snapshot_market_spread(lines), cols), _n(expected))
+
+
+def test_market_spread_history(lines_case):
+    lines, c = lines_case
+    acc = c[(~c.skipped) & c.reason.isna() & c.bid.isin([0, 1])]
+    per_snapshot = []
+    for (f, t, r, s), g in acc.groupby(["dump_file", "type_id", "region_id", "system_id"]):
+        sells, buys = g[g.bid == 0], g[g.bid == 1]
+        if len(sells) and len(buys):
+            per_snapshot.append((t, r, s, brute.utc_day(g.taken_at.iloc[0]), min(sells.price) - max(buys.price)))
+    days: dict = {}
+    for t, r, s, d, spread in per_snapshot:
+        days.setdefault((t, r, s, d), []).append(spread)
+    expected = [(*k, float(sum(v)) / len(v), min(v), max(v), len(v), sum(1 for x in v if x < 0))
+                for k, v in days.items()]
+    cols = ["type_id", "region_id", "system_id", "day", "avg_spread", "min_spread", "max_spread", "snapshots",
+            "crossed"]
+    assert_same(rows_of_spark(snapshots.market_spread_history(lines), cols), _n(expected))
