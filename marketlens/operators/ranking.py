@@ -122,3 +122,22 @@ def cross_system_arbitrage(book: DataFrame) -> DataFrame:
     out = out.withColumn("unit_profit", (F.col("bid") - F.col("ask")).cast("decimal(19,2)"))
     return out.where(F.col("unit_profit") > 0).select(
         "type_id", "region_id", "from_system", "ask", "to_system", "bid", "unit_profit")
+
+
+def regional_price_dispersion(book: DataFrame) -> DataFrame:
+    """How much the cheapest sell price of an item differs across the systems
+    of a region: per (type, region), the lowest and highest of the systems'
+    best asks, their gap, and the coefficient of variation of the best asks."""
+    sells = not_null(distinct_content(book), ("region_id", "system_id", "type_id", "price")).where(
+        F.col("bid") == SELL)
+    asks = sells.groupBy("type_id", "region_id", "system_id").agg(F.min("price").alias("best_ask"))
+    per_region = asks.groupBy("type_id", "region_id").agg(
+        F.count(F.lit(1)).alias("systems"),
+        F.min("best_ask").alias("lowest_ask"),
+        F.max("best_ask").alias("highest_ask"),
+        F.avg(F.col("best_ask").cast("double")).alias("_mean"),
+        F.stddev_pop(F.col("best_ask").cast("double")).alias("_std"))
+    return per_region.select(
+        "type_id", "region_id", "systems", "lowest_ask", "highest_ask",
+        (F.col("highest_ask") - F.col("lowest_ask")).cast("decimal(19,2)").alias("ask_gap"),
+        F.when(F.col("_mean") != 0, F.col("_std") / F.col("_mean")).alias("ask_cv"))

@@ -90,6 +90,10 @@ def top_margins_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_margins_per_region(tables.book_orders(spark, tables_dir))
 
 
+def regional_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.regional_price_dispersion(tables.book_orders(spark, tables_dir))
+
+
 def hub_volume_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.hub_volume_share(tables.book_orders(spark, tables_dir))
 

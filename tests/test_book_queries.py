@@ -23,6 +23,7 @@ CASES = {
     "top_margins_per_region": "top_margins_per_region",
     "hub_volume_share": "hub_volume_share",
     "cross_system_arbitrage": "cross_system_arbitrage",
+    "regional_price_dispersion": "regional_price_dispersion",
     "type_median_price": "type_median_price",
     "price_outlier_orders": "price_outlier_orders",
     "unknown_reference_orders": "unknown_reference_orders",
