@@ -107,3 +107,8 @@ def snapshot_market_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily spread history per two-sided market from the dump snapshots."""
     return snapshots.market_spread_history(tables.order_lines(spark, tables_dir))
+
+
+def order_churn_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders appearing, vanishing or changing price per system between snapshots."""
+    return snapshots.order_churn_by_system(tables.order_lines(spark, tables_dir))

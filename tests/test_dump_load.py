@@ -202,3 +202,30 @@ def test_market_spread_history(lines_case):
     cols = ["type_id", "region_id", "system_id", "day", "avg_spread", "min_spread", "max_spread", "snapshots",
             "crossed"]
     assert_same(rows_of_spark(snapshots.market_spread_history(lines), cols), _n(expected))
+
+
+def test_order_churn_by_system(lines_case):
+    lines, c = lines_case
+    s = brute.sightings(c)
+    files = (c.groupby("dump_file").taken_at.min().reset_index()
+             .assign(_b=lambda x: x.dump_file.map(lambda f: f.encode())).sort_values(["taken_at", "_b"]))
+    order = list(files.dump_file)
+    last = {f: {r.order_id: (r.system_id, r.price) for r in g.sort_values("line_no").itertuples(index=False)}
+            for f, g in s.groupby("dump_file")}
+    expected = {}
+    for prev, cur in zip(order, order[1:]):
+        a, b = last.get(prev, {}), last.get(cur, {})
+        taken = files.set_index("dump_file").taken_at[cur]
+        for oid in set(a) | set(b):
+            if oid not in a:
+                key, kind = (cur, taken, b[oid][0]), 0
+            elif oid not in b:
+                key, kind = (cur, taken, a[oid][0]), 1
+            else:
+                key, kind = (cur, taken, b[oid][0]), 2 if a[oid][1] != b[oid][1] else None
+            row = expected.setdefault(key, [0, 0, 0])
+            if kind is not None:
+                row[kind] += 1
+    rows = [(*k, *v) for k, v in expected.items()]
+    cols = ["dump_file", "taken_at", "system_id", "appeared", "vanished", "repriced"]
+    assert_same(rows_of_spark(snapshots.order_churn_by_system(lines), cols), _n(rows))
