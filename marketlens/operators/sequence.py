@@ -105,6 +105,9 @@ def running_sums_within(df: DataFrame, group: Sequence[str], order: Sequence[Col
     for i, n in enumerate(names):
         v = values[n]
         staged = staged.withColumn(f"_w_{i}", F.col(v) if isinstance(v, str) else v)
+    # Checkpointed once: the group-size check and the sums read the same rows.
+    ensure_checkpoint_dir(staged.sparkSession)
+    staged = staged.checkpoint(eager=True)
     big = (staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > max_group_rows).select(*group))
     w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
