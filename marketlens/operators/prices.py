@@ -48,9 +48,12 @@ def _weighted_median_levels(rows: DataFrame, group: list[str]) -> DataFrame:
     slices, and each group's total a partial aggregate, so no group is ever
     gathered in one task.
     """
-    levels = rows.groupBy(*group, "price").agg(F.sum("volume").cast("bigint").alias("_w"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    levels = (rows.groupBy(*group, "price").agg(F.sum("volume").cast("bigint").alias("_w"))
+              .checkpoint(eager=True))
     totals = levels.groupBy(*group).agg(F.sum("_w").alias("_total"))
-    cum = running_sums_within(levels, group, ["price"], {"_cum": "_w"}).join(totals, group, "inner")
+    cum = (running_sums_within(levels, group, ["price"], {"_cum": "_w"}, checkpointed=True)
+           .join(totals, group, "inner"))
     return (cum.where(F.col("_cum") * 2 >= F.col("_total"))
             .groupBy(*group).agg(F.min("price").alias("median"), F.first("_total").alias("total")))
 

@@ -86,7 +86,7 @@ MAX_WINDOW_GROUP_ROWS = 1 << 20
 
 def running_sums_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                         values: Mapping[str, Column | str], num_slices: int | None = None,
-                        max_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+                        max_group_rows: int = MAX_WINDOW_GROUP_ROWS, checkpointed: bool = False) -> DataFrame:
     """For each ``out_col: value`` add the inclusive running sum of ``value``
     within each group of ``group``, following ``order`` - ascending
     expressions that are unique within a group.
@@ -105,9 +105,11 @@ def running_sums_within(df: DataFrame, group: Sequence[str], order: Sequence[Col
     for i, n in enumerate(names):
         v = values[n]
         staged = staged.withColumn(f"_w_{i}", F.col(v) if isinstance(v, str) else v)
-    # Checkpointed once: the group-size check and the sums read the same rows.
-    ensure_checkpoint_dir(staged.sparkSession)
-    staged = staged.checkpoint(eager=True)
+    # Checkpointed once (unless the caller did): the group-size check and the
+    # sums read the same rows.
+    if not checkpointed:
+        ensure_checkpoint_dir(staged.sparkSession)
+        staged = staged.checkpoint(eager=True)
     big = (staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > max_group_rows).select(*group))
     w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
