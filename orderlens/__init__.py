@@ -1,9 +1,9 @@
 """Order-book analytics on Spark.
 
-The package turns landed market dumps (buy and sell orders for item types at
+The package turns landed order dumps (buy and sell orders for item types at
 stations, grouped into solar systems and regions) into typed, duplicate-free
-order tables and two-sided market summaries, and keeps the region, system and
-item-type dimensions that describe those markets.
+order tables and two-sided summaries, and keeps the region, system and
+item-type dimensions that describe those listings.
 
 Layout:
 

@@ -1,8 +1,8 @@
-"""Command line: ``python -m marketlens --tables DIR --out DIR [stage ...]``.
+"""Command line: ``python -m orderlens --tables DIR --out DIR [stage ...]``.
 
 Stages are ``dimensions`` (seed lines to regions, systems and types),
 ``orders`` (dump lines to de-duplicated orders and a quarantine) and
-``summary`` (the two-sided market summary); with none given, all three run,
+``summary`` (the two-sided summary); with none given, all three run,
 always in that order. Input tables are read from ``--tables``
 (``seed_lines.parquet`` and ``order_lines.parquet``).
 """
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import argparse
 
-from marketlens.plans.pipeline import STAGES, run_pipeline
-from marketlens.session import build_session
-from marketlens.sources import tables
+from orderlens.plans.pipeline import STAGES, run_pipeline
+from orderlens.session import build_session
+from orderlens.sources import tables
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="orderlens", description=__doc__.splitlines()[0])
     parser.add_argument("stages", nargs="*", help=f"any of {', '.join(STAGES)} (default: all)")
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for the output tables")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 # the line first). A field is either quoted - it runs to the closing quote,
 # "" inside it is one quote, and an unclosed quote runs to the end of the
 # line - or unquoted up to the next comma, or empty.
-CSV_FIELD = ',("(?:[^"]|"")*"?|[^,"][^,]*|)'
+# The possessive quantifiers keep the matcher from recursing once per
+# character, so a quoted text can be of any length.
+CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"?|[^,"][^,]*|)'
 
 # A finite decimal number, optionally signed, with an optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -40,11 +42,6 @@ def unquote_field(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_fields(line: Column) -> Column:
-    """Split a CSV line into an array of field values (quotes removed)."""
-    return F.transform(csv_raw_fields(line), unquote_field)
-
-
 def parse_int(text: Column) -> Column:
     """A trimmed decimal number rounded half away from zero to a 32-bit int;
     null when it is not a finite number or does not fit."""

@@ -73,21 +73,6 @@ def order_groups(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*ORDER_KEY).agg(F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
 
 
-def surviving_ids_stepwise(raw: DataFrame) -> DataFrame:
-    """The two-branch form of duplicate removal, kept to check the fused one.
-
-    Groups with more than one row and groups with exactly one row are listed
-    separately, their ids united, and the rows joined back by id. The result
-    equals :func:`dedup_orders`; it costs two aggregates, a union and a join.
-    """
-    rows = raw.where(F.col("system_id").isNotNull())
-    groups = order_groups(rows)
-    repeated = groups.where(F.col("n") > 1).select("id")
-    single = groups.where(F.col("n") == 1).select("id")
-    ids = repeated.unionByName(single).distinct()
-    return rows.join(ids, "id", "left_semi").select(*ORDER_COLUMNS)
-
-
 def load_report(raw: DataFrame) -> DataFrame:
     """Per system: staged rows in, rows kept by duplicate removal, rows removed.
 

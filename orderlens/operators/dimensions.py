@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.text import escape_seed_name, trim_ws, unescape_seed_name
 
@@ -92,13 +91,13 @@ def dimension_key_violations(seed: DataFrame) -> DataFrame:
 
 def catalogue_dimensions(regions: DataFrame, systems: DataFrame, types: DataFrame) -> DataFrame:
     """The catalogues as dimension rows (dim, id, region_id, name): all regions,
-    systems with a region, and types with a market group."""
+    systems with a region, and types with a trade group."""
     r = regions.select(F.lit("regions").alias("dim"), F.col("regionID").alias("id"),
                        F.lit(None).cast("int").alias("region_id"), F.col("regionName").alias("name"))
     s = (systems.where(F.col("regionID").isNotNull())
          .select(F.lit("systems").alias("dim"), F.col("solarSystemID").alias("id"),
                  F.col("regionID").alias("region_id"), F.col("solarSystemName").alias("name")))
-    t = (types.where(F.col("marketGroupID").isNotNull())
+    t = (types.where(F.col("tradeGroupID").isNotNull())
          .select(F.lit("types").alias("dim"), F.col("typeID").alias("id"),
                  F.lit(None).cast("int").alias("region_id"), F.col("typeName").alias("name")))
     return r.unionByName(s).unionByName(t)
@@ -113,28 +112,23 @@ def seed_line(dim: Column, id_: Column, region_id: Column, name: Column) -> Colu
     return F.when(dim == "systems", with_region).otherwise(plain)
 
 
-def export_dimensions(regions: DataFrame, systems: DataFrame, types: DataFrame,
-                      limit: int | None = None) -> tuple[DataFrame, DataFrame]:
+def export_dimensions(regions: DataFrame, systems: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Catalogues -> (seed lines, rows left out).
 
-    One line per region, per system and per type with a market group. A row
+    One line per region, per system and per type with a trade group. A row
     with a null in a value its line needs gives no line and is reported in
-    the second result. ``limit`` caps the lines of each dimension (lowest ids
-    first, so the cap is repeatable); by default there is no cap.
+    the second result.
     """
     r = regions.select(F.lit("regions").alias("dim"), F.col("regionID").alias("id"),
                        F.lit(None).cast("int").alias("region_id"), F.col("regionName").alias("name"))
     s = systems.select(F.lit("systems").alias("dim"), F.col("solarSystemID").alias("id"),
                        F.col("regionID").alias("region_id"), F.col("solarSystemName").alias("name"))
-    t = (types.where(F.col("marketGroupID").isNotNull())
+    t = (types.where(F.col("tradeGroupID").isNotNull())
          .select(F.lit("types").alias("dim"), F.col("typeID").alias("id"),
                  F.lit(None).cast("int").alias("region_id"), F.col("typeName").alias("name")))
     rows = r.unionByName(s).unionByName(t)
     rendered = rows.withColumn("line", seed_line(F.col("dim"), F.col("id"), F.col("region_id"), F.col("name")))
     lines = rendered.where(F.col("line").isNotNull()).select("dim", "id", "line")
-    if limit is not None:
-        w = Window.partitionBy("dim").orderBy("id")
-        lines = lines.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= limit).drop("_n")
     left_out = rendered.where(F.col("line").isNull()).select("dim", "id", "region_id", "name")
     return lines, left_out
 

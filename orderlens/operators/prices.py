@@ -59,7 +59,7 @@ def _weighted_median_levels(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def type_median_price(book: DataFrame) -> DataFrame:
-    """Volume-weighted median sell and buy price per item type, all markets together.
+    """Volume-weighted median sell and buy price per item type, all listings together.
 
     Zero and null volumes carry no weight and are left out. The median of a
     side is the lowest price at which at least half of its volume is priced

@@ -1,4 +1,4 @@
-"""Rankings: top items per group and markets ordered by value.
+"""Rankings: top items per group and listings ordered by value.
 
 Per-group top-k is a ``row_number`` window filtered to ``<= k``; Spark plans
 it with a group limit that keeps only k rows per group in each task before the
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..schemas import BUY, MARKET_KEY, SELL
+from ..schemas import BUY, LISTING_KEY, SELL
 from .dedup import distinct_content
 from .sequence import global_row_number
 from .summary import not_null, order_notional, side_measures
@@ -52,18 +52,18 @@ def cheapest_sources_per_type(book: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("type_id", F.col("rank").cast("int"), "system_id", "best_ask", "volume_at_ask")
 
 
-def market_price_ranges(book: DataFrame) -> DataFrame:
-    """Two-sided markets with exact decimal price ranges (lowest sell, highest buy)."""
-    rows = not_null(distinct_content(book), MARKET_KEY).where(F.col("bid").isin(SELL, BUY))
-    agg = rows.groupBy(*MARKET_KEY).agg(*side_measures(BUY, "buy", price_as="decimal(18,2)"),
+def listing_price_ranges(book: DataFrame) -> DataFrame:
+    """Two-sided listings with exact decimal price ranges (lowest sell, highest buy)."""
+    rows = not_null(distinct_content(book), LISTING_KEY).where(F.col("bid").isin(SELL, BUY))
+    agg = rows.groupBy(*LISTING_KEY).agg(*side_measures(BUY, "buy", price_as="decimal(18,2)"),
                                          *side_measures(SELL, "sell", price_as="decimal(18,2)"))
     return agg.where((F.col("_buy_rows") > 0) & (F.col("_sell_rows") > 0))
 
 
 def top_margins_per_region(book: DataFrame, k: int = 10) -> DataFrame:
-    """Per region, the k two-sided markets with the largest max_buy - min_sell gap."""
-    markets = market_price_ranges(book).where(F.col("max_buy").isNotNull() & F.col("min_sell").isNotNull())
-    with_margin = markets.withColumn("margin", (F.col("max_buy") - F.col("min_sell")).cast("decimal(19,2)"))
+    """Per region, the k two-sided listings with the largest max_buy - min_sell gap."""
+    listings = listing_price_ranges(book).where(F.col("max_buy").isNotNull() & F.col("min_sell").isNotNull())
+    with_margin = listings.withColumn("margin", (F.col("max_buy") - F.col("min_sell")).cast("decimal(19,2)"))
     ranked = top_k(with_margin, ["region_id"],
                    [F.col("margin").desc(), F.col("type_id").asc(), F.col("system_id").asc()], k)
     return ranked.select("region_id", F.col("rank").cast("int"), "type_id", "system_id",

@@ -1,11 +1,11 @@
-"""Two-sided market summaries.
+"""Two-sided two-sided summaries.
 
-For every market (item type in a system of a region) that has both sellers and
+For every listing (item type in a system of a region) that has both sellers and
 buyers: the volume-weighted average, lowest and highest price and the total
 remaining volume on each side.
 
 Both sides come from one grouped aggregate with side-guarded (``when``)
-measures instead of two aggregates joined on the market key: one scan, one
+measures instead of two aggregates joined on the listing key: one scan, one
 shuffle of partial aggregates, no join. A side is present when it has at least
 one row; its average is ``sum(price * volume) / sum(volume)``, null when the
 volume sums to zero.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import BUY, MARKET_KEY, SELL
+from ..schemas import BUY, LISTING_KEY, SELL
 from .dedup import distinct_content
 
 
@@ -71,54 +71,31 @@ SUMMARY_OUTPUT = ("avg_buy", "min_buy", "max_buy", "avg_sell", "min_sell", "max_
                   "buy_volume", "sell_volume")
 
 
-def market_summary(orders: DataFrame, system_id: int | None = None,
+def two_sided_summary(orders: DataFrame, system_id: int | None = None,
                    swap_volumes: bool = False) -> DataFrame:
     """Two-sided summary per (type_id, region_id, system_id) of de-duplicated orders.
 
     ``orders`` is expected free of duplicates (the output of duplicate
-    removal). Null market keys never form a market and bids other than 0
+    removal). Null listing keys never form a listing and bids other than 0
     (sell) and 1 (buy) are ignored. ``swap_volumes=True`` returns the two
     volumes in each other's columns - the layout of summary tables filled by
     a positional insert that lists the sell volume first - for comparison
     with such tables.
     """
-    rows = not_null(orders, MARKET_KEY)
+    rows = not_null(orders, LISTING_KEY)
     if system_id is not None:
         rows = rows.where(F.col("system_id") == F.lit(system_id))
-    out = two_sided(rows, MARKET_KEY)
+    out = two_sided(rows, LISTING_KEY)
     buy_vol, sell_vol = ("sell_volume", "buy_volume") if swap_volumes else ("buy_volume", "sell_volume")
     return out.select(
-        *[F.col(c).cast("int").alias(c) for c in MARKET_KEY],
+        *[F.col(c).cast("int").alias(c) for c in LISTING_KEY],
         "avg_buy", "min_buy", "max_buy", "avg_sell", "min_sell", "max_sell",
         F.col(buy_vol).alias("buy_volume"), F.col(sell_vol).alias("sell_volume"))
 
 
-def book_market_summary(book: DataFrame) -> DataFrame:
+def book_two_sided_summary(book: DataFrame) -> DataFrame:
     """The summary over staged orders: content duplicates count once."""
-    return market_summary(distinct_content(book))
-
-
-def market_summary_stepwise(orders: DataFrame) -> DataFrame:
-    """Each side aggregated on its own and the two joined on the market key.
-
-    The two-query form of the summary, kept to check :func:`market_summary`.
-    """
-    rows = not_null(orders, MARKET_KEY)
-
-    def side(bid: int) -> DataFrame:
-        return (rows.where(F.col("bid") == bid).groupBy(*MARKET_KEY).agg(
-            weighted_average(F.sum(order_notional()), F.sum("volume")).alias("avg_price"),
-            F.min("price").cast("double").alias("min_price"),
-            F.max("price").cast("double").alias("max_price"),
-            F.sum("volume").cast("bigint").alias("volume")))
-
-    s, b = side(SELL).alias("s"), side(BUY).alias("b")
-    return s.join(b, list(MARKET_KEY), "inner").select(
-        *MARKET_KEY,
-        F.col("b.avg_price").alias("avg_buy"), F.col("b.min_price").alias("min_buy"),
-        F.col("b.max_price").alias("max_buy"), F.col("s.avg_price").alias("avg_sell"),
-        F.col("s.min_price").alias("min_sell"), F.col("s.max_price").alias("max_sell"),
-        F.col("b.volume").alias("buy_volume"), F.col("s.volume").alias("sell_volume"))
+    return two_sided_summary(distinct_content(book))
 
 
 def station_summary(book: DataFrame) -> DataFrame:
@@ -212,9 +189,9 @@ def region_order_value(book: DataFrame) -> DataFrame:
 
 
 def with_names(summary_df: DataFrame, regions: DataFrame, systems: DataFrame, types: DataFrame) -> DataFrame:
-    """Add region, system and item-type names to a market summary.
+    """Add region, system and item-type names to a two-sided summary.
 
-    Left joins on the dimension ids, so markets whose ids no catalogue knows
+    Left joins on the dimension ids, so listings whose ids no catalogue knows
     keep their row with null names. The catalogues are dimension tables and
     are broadcast when their estimated size is within the broadcast bound.
     """

@@ -36,7 +36,7 @@ def unknown_reference_orders(book: DataFrame, systems: DataFrame, types: DataFra
 
     Checks, in order: the system is known, the region agrees with the
     system's catalogued region (a null catalogue region is no mismatch), the
-    item type is known, and the type has a market group. The catalogues are
+    item type is known, and the type has a trade group. The catalogues are
     joined by key; they are dimension tables and are broadcast when their
     estimated size is within the broadcast bound.
     """
@@ -44,7 +44,7 @@ def unknown_reference_orders(book: DataFrame, systems: DataFrame, types: DataFra
         F.col("solarSystemID").alias("_sys"), F.col("regionID").alias("_cat_region"),
         F.lit(True).alias("_sys_known")))
     type_ref = broadcast_if_small(types.select(
-        F.col("typeID").alias("_type"), F.col("marketGroupID").alias("_group"),
+        F.col("typeID").alias("_type"), F.col("tradeGroupID").alias("_group"),
         F.lit(True).alias("_type_known")))
     joined = (book.select("id", "region_id", "system_id", "type_id")
               .join(sys_ref, F.col("system_id") == F.col("_sys"), "left")

@@ -37,21 +37,21 @@ def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.load_report(tables.book_orders(spark, tables_dir))
 
 
-def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-sided summary per market of the staged book, duplicates counted once."""
-    return summary.book_market_summary(tables.book_orders(spark, tables_dir))
+def two_sided_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-sided summary per listing of the staged book, duplicates counted once."""
+    return summary.book_two_sided_summary(tables.book_orders(spark, tables_dir))
 
 
-def market_summary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market summary with region, system and item-type names from the catalogues."""
-    return summary.with_names(market_summary(spark, tables_dir), *tables.catalogues(spark, tables_dir))
+def two_sided_summary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-sided summary with region, system and item-type names from the catalogues."""
+    return summary.with_names(two_sided_summary(spark, tables_dir), *tables.catalogues(spark, tables_dir))
 
 
 def store_summary_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute the market summary and store it partitioned by region, sorted by
+    """Compute the two-sided summary and store it partitioned by region, sorted by
     system and type, replacing any previous copy; return the stored table."""
-    path = work_path(spark, "market_summary")
-    return storage.store_summary_for_lookup(market_summary(spark, tables_dir), path)
+    path = work_path(spark, "two_sided_summary")
+    return storage.store_summary_for_lookup(two_sided_summary(spark, tables_dir), path)
 
 
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Price levels per market side with cumulative volume from the best price.
+-- Price levels per listing side with cumulative volume from the best price.
 WITH d AS (
   SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
   WHERE region_id IS NOT NULL AND system_id IS NOT NULL AND type_id IS NOT NULL AND price IS NOT NULL AND bid IN (0, 1)

@@ -1,4 +1,4 @@
--- Volume within five percent of the best ask and bid of two-sided markets.
+-- Volume within five percent of the best ask and bid of two-sided listings.
 WITH d AS (
   SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
   WHERE region_id IS NOT NULL AND system_id IS NOT NULL AND type_id IS NOT NULL AND price IS NOT NULL AND bid IN (0, 1)

@@ -9,4 +9,4 @@ FROM system_catalogue WHERE solarSystemID IS NOT NULL AND regionID IS NOT NULL A
 UNION ALL
 SELECT 'types', typeID,
        'INSERT INTO types VALUES(' || typeID || ',''' || replace(replace(typeName, '\', '\\'), '''', '\''') || ''')'
-FROM type_catalogue WHERE marketGroupID IS NOT NULL AND typeID IS NOT NULL AND typeName IS NOT NULL
+FROM type_catalogue AS t(typeID, typeName, trade_group) WHERE trade_group IS NOT NULL AND typeID IS NOT NULL AND typeName IS NOT NULL

@@ -1,4 +1,4 @@
--- Systems ranked by value on sale with their share of the whole market.
+-- Systems ranked by value on sale with their share of the whole trade.
 WITH d AS (
   SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
   WHERE system_id IS NOT NULL AND bid IN (0, 1)

@@ -99,14 +99,14 @@ def late_dump_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.late_dump_files(tables.order_lines(spark, tables_dir))
 
 
-def snapshot_market_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best ask, best bid and spread of every two-sided market in every dump snapshot."""
-    return snapshots.snapshot_market_spread(tables.order_lines(spark, tables_dir))
+def snapshot_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best ask, best bid and spread of every two-sided listing in every dump snapshot."""
+    return snapshots.snapshot_spread(tables.order_lines(spark, tables_dir))
 
 
-def market_spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily spread history per two-sided market from the dump snapshots."""
-    return snapshots.market_spread_history(tables.order_lines(spark, tables_dir))
+def spread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spread history per two-sided listing from the dump snapshots."""
+    return snapshots.spread_history(tables.order_lines(spark, tables_dir))
 
 
 def order_churn_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Lookups of the busiest markets in the stored summary.
+"""Lookups of the busiest listings in the stored summary.
 
 Each job picks what to look up from the staged book - the system or region
 with the most staged rows, and within it the most-traded item - stores the
-market summary in its lookup layout, and fetches the matching rows. The
+two-sided summary in its lookup layout, and fetches the matching rows. The
 stored layout lets a region lookup read one partition directory and a system
 or item lookup skip row groups by their statistics.
 """
@@ -33,7 +33,7 @@ def busiest_system(book: DataFrame) -> tuple[int | None, int | None]:
 
 def _stored_summary(spark: SparkSession, tables_dir: str) -> str:
     path = work_path(spark, "lookup_summary", unique=True)
-    storage.store_summary_for_lookup(summary.book_market_summary(tables.book_orders(spark, tables_dir)), path)
+    storage.store_summary_for_lookup(summary.book_two_sided_summary(tables.book_orders(spark, tables_dir)), path)
     return path
 
 
@@ -97,7 +97,7 @@ def _lookup_sql(kind: str) -> str:
         "region": "region_id = (SELECT region_id FROM rr)",
         "item_in_region": "region_id = (SELECT region_id FROM rr) AND type_id = (SELECT type_id FROM t_reg)",
     }[kind]
-    summary_sql = sql_statements.statement("market_summary")
+    summary_sql = sql_statements.statement("two_sided_summary")
     return f"WITH {_BUSIEST.strip()},\nsummary AS ({summary_sql})\nSELECT * FROM summary WHERE {where}"
 
 

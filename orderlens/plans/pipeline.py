@@ -1,5 +1,5 @@
 """The whole run: dimensions from seed lines, orders from dump lines, then the
-two-sided market summary, each stored as a table before the next stage starts.
+two-sided summary, each stored as a table before the next stage starts.
 
 Stages always run in the order dimensions, orders, summary; a stage that
 fails raises, and the stages after it do not run. A rerun replaces every
@@ -43,8 +43,8 @@ def run_pipeline(spark: SparkSession, seed: DataFrame | None, lines: DataFrame |
         written["quarantine"] = f"{base}/quarantine"
     if "summary" in stages:
         orders = storage.read_stored(spark, f"{base}/orders", schemas.ORDERS)
-        storage.store_summary_for_lookup(summary.market_summary(orders), f"{base}/market_summary")
-        written["market_summary"] = f"{base}/market_summary"
+        storage.store_summary_for_lookup(summary.two_sided_summary(orders), f"{base}/two_sided_summary")
+        written["two_sided_summary"] = f"{base}/two_sided_summary"
     return written
 
 
@@ -52,4 +52,4 @@ def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three stages over the seed and dump lines; returns the stored summary."""
     out = work_path(spark, "run_all")
     run_pipeline(spark, tables.seed_lines(spark, tables_dir), tables.order_lines(spark, tables_dir), out)
-    return storage.read_stored(spark, f"{out}/market_summary", schemas.MARKET_SUMMARY)
+    return storage.read_stored(spark, f"{out}/two_sided_summary", schemas.TWO_SIDED_SUMMARY)

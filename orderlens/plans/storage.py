@@ -70,9 +70,9 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def store_summary_for_lookup(summary: DataFrame, path: str) -> DataFrame:
-    """Store a market summary partitioned by region, sorted by system and type."""
+    """Store a two-sided summary partitioned by region, sorted by system and type."""
     write_lookup_layout(summary.select(*schemas.SUMMARY_COLUMNS), path)
-    return read_stored(summary.sparkSession, path, schemas.MARKET_SUMMARY)
+    return read_stored(summary.sparkSession, path, schemas.TWO_SIDED_SUMMARY)
 
 
 def lookup_system(spark: SparkSession, path: str, region_id: int, system_id: int,
@@ -82,7 +82,7 @@ def lookup_system(spark: SparkSession, path: str, region_id: int, system_id: int
     The region filter prunes to one partition directory; the system and type
     filters are pushed into the Parquet scan.
     """
-    df = read_stored(spark, path, schemas.MARKET_SUMMARY).where(
+    df = read_stored(spark, path, schemas.TWO_SIDED_SUMMARY).where(
         (F.col("region_id") == F.lit(region_id)) & (F.col("system_id") == F.lit(system_id)))
     if type_id is not None:
         df = df.where(F.col("type_id") == F.lit(type_id))
@@ -92,7 +92,7 @@ def lookup_system(spark: SparkSession, path: str, region_id: int, system_id: int
 def lookup_region(spark: SparkSession, path: str, region_id: int,
                   type_id: int | None = None) -> DataFrame:
     """Summary rows of one region (or one item across its systems)."""
-    df = read_stored(spark, path, schemas.MARKET_SUMMARY).where(F.col("region_id") == F.lit(region_id))
+    df = read_stored(spark, path, schemas.TWO_SIDED_SUMMARY).where(F.col("region_id") == F.lit(region_id))
     if type_id is not None:
         df = df.where(F.col("type_id") == F.lit(type_id))
     return df

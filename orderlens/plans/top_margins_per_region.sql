@@ -1,4 +1,4 @@
--- Per region, the ten two-sided markets with the largest highest-buy minus lowest-sell gap.
+-- Per region, the ten two-sided listings with the largest highest-buy minus lowest-sell gap.
 WITH d AS (
   SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
   WHERE region_id IS NOT NULL AND system_id IS NOT NULL AND type_id IS NOT NULL AND bid IN (0, 1)

@@ -1,4 +1,4 @@
--- One price line per item type over all markets.
+-- One price line per item type over all listings.
 WITH d AS (
   SELECT DISTINCT region_id, system_id, station_id, type_id, bid, price, volume FROM book_orders
   WHERE type_id IS NOT NULL AND bid IN (0, 1)

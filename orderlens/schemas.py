@@ -9,14 +9,13 @@ from pyspark.sql import types as T
 ORDER_KEY = ("region_id", "system_id", "station_id", "type_id", "bid", "price", "volume")
 ORDER_COLUMNS = ("id",) + ORDER_KEY
 
-# A market is one item type traded in one solar system of one region.
-MARKET_KEY = ("type_id", "region_id", "system_id")
+# A listing is one item type traded in one solar system of one region.
+LISTING_KEY = ("type_id", "region_id", "system_id")
 
 SELL = 0
 BUY = 1
 
 PRICE_TYPE = T.DecimalType(18, 2)
-VALUE_TYPE = T.DecimalType(38, 2)
 
 ORDERS = T.StructType([
     T.StructField("id", T.LongType()),
@@ -29,7 +28,7 @@ ORDERS = T.StructType([
     T.StructField("volume", T.IntegerType()),
 ])
 
-MARKET_SUMMARY = T.StructType([
+TWO_SIDED_SUMMARY = T.StructType([
     T.StructField("type_id", T.IntegerType()),
     T.StructField("region_id", T.IntegerType()),
     T.StructField("system_id", T.IntegerType()),
@@ -42,7 +41,7 @@ MARKET_SUMMARY = T.StructType([
     T.StructField("buy_volume", T.LongType()),
     T.StructField("sell_volume", T.LongType()),
 ])
-SUMMARY_COLUMNS = tuple(f.name for f in MARKET_SUMMARY.fields)
+SUMMARY_COLUMNS = tuple(f.name for f in TWO_SIDED_SUMMARY.fields)
 
 # Landed dump files, one row per physical line.
 DUMP_LINES = T.StructType([
@@ -57,7 +56,6 @@ DUMP_LINES = T.StructType([
 # fields (entered volume, issue date, duration, range, reporter ...) are ignored.
 DUMP_FIELDS = ("order_id", "region_id", "system_id", "station_id", "type_id",
                "bid", "price", "min_volume", "vol_remain")
-DUMP_FIELD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in DUMP_FIELDS])
 
 QUARANTINE = T.StructType([
     T.StructField("dump_file", T.StringType()),
@@ -90,7 +88,7 @@ SYSTEM_CATALOGUE = T.StructType([
 TYPE_CATALOGUE = T.StructType([
     T.StructField("typeID", T.IntegerType()),
     T.StructField("typeName", T.StringType()),
-    T.StructField("marketGroupID", T.IntegerType()),
+    T.StructField("tradeGroupID", T.IntegerType()),
 ])
 
 # Width of the dimension name columns; longer names do not fit.

@@ -3,7 +3,6 @@ shared folder that jobs use for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -12,7 +11,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "marketlens",
+def build_session(master: str | None = None, app_name: str = "orderlens",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs expect.
 
@@ -53,7 +52,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current.isPresent():
         return current.get()
     if not conf_dir:
-        conf_dir = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
+        conf_dir = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, conf_dir)
     spark.sparkContext.setCheckpointDir(conf_dir)
     return jsc.getCheckpointDir().get()
@@ -68,15 +67,7 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     base = base.rstrip("/")
     if unique:
         parts = parts + (uuid.uuid4().hex,)
-    return "/".join([base, "marketlens-work", *parts])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    return "/".join([base, "orderlens-work", *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -85,10 +76,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in ("1", "true", "yes", "on")

@@ -64,7 +64,14 @@ def system_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _conform(read_table(spark, tables_dir, "type_catalogue"), schemas.TYPE_CATALOGUE)
+    return named_trade_group(read_table(spark, tables_dir, "type_catalogue"))
+
+
+def named_trade_group(types: DataFrame) -> DataFrame:
+    """The item-type catalogue with its trade group column, whose name ends in
+    ``GroupID`` with a prefix that differs between sources, as ``tradeGroupID``."""
+    group = next(c for c in types.columns if c.endswith("GroupID"))
+    return _conform(types.withColumnRenamed(group, "tradeGroupID"), schemas.TYPE_CATALOGUE)
 
 
 def catalogues(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (SparkSession.builder.master("local[*]")
-               .appName("marketlens-tests")
+               .appName("orderlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")

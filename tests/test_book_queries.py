@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens.plans import book, sql_statements
+from orderlens.plans import book, sql_statements
 from tests.compare import check_against_sql
 
 # job name -> name of the SQL statement that states its result
@@ -10,8 +10,8 @@ CASES = {
     "dedup_orders": "dedup_orders",
     "dedup_orders_float_prices": "dedup_orders_float_prices",
     "load_report": "load_report",
-    "market_summary": "market_summary",
-    "store_summary_for_lookup": "market_summary",
+    "two_sided_summary": "two_sided_summary",
+    "store_summary_for_lookup": "two_sided_summary",
     "station_summary": "station_summary",
     "region_type_summary": "region_type_summary",
     "type_price_index": "type_price_index",
@@ -37,7 +37,7 @@ def test_job_matches_sql_on_dirty_tables(spark, odd, job):
     check_against_sql(df, odd, sql_statements.statement(CASES[job]))
 
 
-@pytest.mark.parametrize("job", ["market_summary", "dedup_orders", "load_report", "hub_volume_share"])
+@pytest.mark.parametrize("job", ["two_sided_summary", "dedup_orders", "load_report", "hub_volume_share"])
 def test_job_matches_sql_at_scale(spark, sf001, job):
     df = getattr(book, job)(spark, sf001)
     check_against_sql(df, sf001, sql_statements.statement(CASES[job]))
@@ -50,5 +50,5 @@ def test_job_matches_sql_at_scale(spark, sf001, job):
     ("lookup_item_in_region", "LOOKUP_ITEM_IN_REGION_SQL"),
 ])
 def test_lookups_match_sql(spark, odd, job, sql):
-    from marketlens.plans import lookups
+    from orderlens.plans import lookups
     check_against_sql(getattr(lookups, job)(spark, odd), odd, getattr(lookups, sql))

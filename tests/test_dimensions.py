@@ -5,9 +5,9 @@ import re
 import pandas as pd
 import pytest
 
-from marketlens.operators import dimensions as dims
-from marketlens.plans import sql_statements
-from marketlens.sources import tables
+from orderlens.operators import dimensions as dims
+from orderlens.plans import sql_statements
+from orderlens.sources import tables
 from tests.compare import assert_same, check_against_sql, rows_of_spark
 
 _STMT = re.compile(r"(?i:insert)\s+(?i:into)\s+(regions|systems|types)\s+(?i:values)\s*\((.*)\)")
@@ -114,7 +114,7 @@ def test_export_escapes_names(spark):
     systems = spark.createDataFrame([(10, 1, "Alpha-2 Prime"), (11, None, "Nowhere")],
                                     "solarSystemID int, regionID int, solarSystemName string")
     types = spark.createDataFrame([(1, "Miner's Drill", 5), (2, "A, (B)", 5), (3, "C:\\x", 5), (4, "Untraded", None)],
-                                  "typeID int, typeName string, marketGroupID int")
+                                  "typeID int, typeName string, tradeGroupID int")
     lines, left_out = dims.export_dimensions(regions, systems, types)
     got = {r.line for r in lines.collect()}
     assert got == {
@@ -162,7 +162,7 @@ def _catalogue_pdf(d):
         if pd.notna(x.regionID):
             new[("systems", x.solarSystemID)] = (int(x.regionID), x.solarSystemName)
     for x in t.itertuples(index=False):
-        if pd.notna(x.marketGroupID):
+        if pd.notna(x.tradeGroupID):
             new[("types", x.typeID)] = (None, x.typeName)
     return new
 
@@ -195,14 +195,14 @@ def test_diff_and_upsert(spark, seed_case):
     assert_same(rows_of_spark(again, ["dim", "id", "region_id", "name"]), expected)
 
 
-def test_key_violations_and_export_cap(spark):
-    from marketlens.operators.dedup import key_violations
+def test_key_violations_and_whole_export(spark):
+    from orderlens.operators.dedup import key_violations
     # Made-up dimension rows: id 2 repeated, one null id.
     df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "id int, name string")
     got = {(r.id, r.n) for r in key_violations(df, ["id"]).collect()}
     assert got == {(None, 1), (2, 2)}
     regions = spark.createDataFrame([(i, f"R{i}") for i in range(5)], "regionID int, regionName string")
     systems = spark.createDataFrame([], "solarSystemID int, regionID int, solarSystemName string")
-    types = spark.createDataFrame([], "typeID int, typeName string, marketGroupID int")
-    lines, _ = dims.export_dimensions(regions, systems, types, limit=3)
-    assert sorted(r.id for r in lines.collect()) == [0, 1, 2]
+    types = spark.createDataFrame([], "typeID int, typeName string, tradeGroupID int")
+    lines, _ = dims.export_dimensions(regions, systems, types)
+    assert sorted(r.id for r in lines.collect()) == [0, 1, 2, 3, 4]

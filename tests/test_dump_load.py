@@ -6,9 +6,9 @@ import decimal
 import pandas as pd
 import pytest
 
-from marketlens.operators import load, snapshots
-from marketlens.sources import tables
-from marketlens.sources.dump_lines import classify_lines
+from orderlens.operators import load, snapshots
+from orderlens.sources import tables
+from orderlens.sources.dump_lines import classify_lines
 from tests import brute
 from tests.compare import assert_same, rows_of_spark, _norm
 
@@ -171,7 +171,7 @@ def test_current_book_summary(lines_case):
     assert_same(rows_of_spark(snapshots.current_book_summary(lines), cols), _n(expected))
 
 
-def test_snapshot_market_spread(lines_case):
+def test_snapshot_spread(lines_case):
     lines, c = lines_case
     acc = c[(~c.skipped) & c.reason.isna() & c.bid.isin([0, 1])]
     expected = []
@@ -183,10 +183,10 @@ def test_snapshot_market_spread(lines_case):
         expected.append((f, g.taken_at.iloc[0], t, r, s, ask, bid, ask - bid, len(sells), len(buys)))
     cols = ["dump_file", "taken_at", "type_id", "region_id", "system_id", "best_ask", "best_bid", "spread",
             "sell_orders", "buy_orders"]
-    assert_same(rows_of_spark(snapshots.snapshot_market_spread(lines), cols), _n(expected))
+    assert_same(rows_of_spark(snapshots.snapshot_spread(lines), cols), _n(expected))
 
 
-def test_market_spread_history(lines_case):
+def test_spread_history(lines_case):
     lines, c = lines_case
     acc = c[(~c.skipped) & c.reason.isna() & c.bid.isin([0, 1])]
     per_snapshot = []
@@ -201,7 +201,7 @@ def test_market_spread_history(lines_case):
                 for k, v in days.items()]
     cols = ["type_id", "region_id", "system_id", "day", "avg_spread", "min_spread", "max_spread", "snapshots",
             "crossed"]
-    assert_same(rows_of_spark(snapshots.market_spread_history(lines), cols), _n(expected))
+    assert_same(rows_of_spark(snapshots.spread_history(lines), cols), _n(expected))
 
 
 def test_order_churn_by_system(lines_case):

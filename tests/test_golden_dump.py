@@ -5,9 +5,9 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens import schemas
-from marketlens.operators import dedup, load, summary
-from marketlens.sources.dump_files import read_dump_files
+from orderlens import schemas
+from orderlens.operators import dedup, load, summary
+from orderlens.sources.dump_files import read_dump_files
 
 # A made-up dump: every row is invented to cover one rule.
 GOLDEN = """order_id,region_id,system_id,station_id,type_id,bid,price,min_volume,vol_remain,extra
@@ -37,7 +37,7 @@ EXPECTED = [
 @pytest.fixture(scope="module")
 def golden_lines(spark, tmp_path_factory):
     d = tmp_path_factory.mktemp("dumps")
-    (d / "market-20261102T180000-0000000.csv").write_text(GOLDEN)
+    (d / "orders-20261102T180000-0000000.csv").write_text(GOLDEN)
     return read_dump_files(spark, str(d))
 
 
@@ -59,7 +59,7 @@ def test_golden_orders_and_summary(golden_lines):
     orders, rejected = load.load_orders(golden_lines)
     assert sorted(r.id for r in orders.collect()) == list(range(2, 15))
     assert rejected.count() == 0
-    _close(_summary_rows(summary.market_summary(orders)), EXPECTED)
+    _close(_summary_rows(summary.two_sided_summary(orders)), EXPECTED)
 
 
 def test_golden_float_prices_and_swapped_volumes(golden_lines):
@@ -67,22 +67,37 @@ def test_golden_float_prices_and_swapped_volumes(golden_lines):
     raw = load.accepted_orders(load.numbered_lines(golden_lines))
     float_orders = dedup.dedup_orders_float_prices(raw)
     assert sorted(r.id for r in float_orders.collect()) == [i for i in range(2, 15) if i != 12]
-    swapped = _summary_rows(summary.market_summary(orders, swap_volumes=True))
+    swapped = _summary_rows(summary.two_sided_summary(orders, swap_volumes=True))
     assert [(r[-2], r[-1]) for r in swapped] == [(e[-1], e[-2]) for e in EXPECTED]
 
 
-def test_stepwise_forms_agree(spark, golden_lines, odd):
-    from marketlens.sources import tables
-    raw = tables.book_orders(spark, odd)
-    assert sorted(dedup.dedup_orders(raw).collect()) == sorted(dedup.surviving_ids_stepwise(raw).collect())
+def test_repeats_and_both_sides_worked_by_hand(spark):
+    """Ids 1, 2 and 5 repeat one order, so id 5 stays; a null system is dropped;
+    a listing with sellers only has no summary row."""
+    raw = spark.createDataFrame(
+        [(1, 1, 10, 7, 34, 0, "5.00", 4), (2, 1, 10, 7, 34, 0, "5.00", 4), (3, 1, 10, 8, 34, 0, "7.00", 12),
+         (4, 1, 10, 7, 34, 1, "3.00", 2), (5, 1, 10, 7, 34, 0, "5.00", 4), (6, 1, None, 7, 34, 1, "3.00", 2),
+         (7, 1, 10, 7, 35, 0, "9.00", 1)],
+        "id long, region_id int, system_id int, station_id int, type_id int, bid int, price string, volume int",
+    ).withColumn("price", F.col("price").cast("decimal(18,2)"))
     orders = dedup.dedup_orders(raw)
-    a = sorted(tuple(r) for r in summary.market_summary(orders).collect())
-    b = sorted(tuple(r) for r in summary.market_summary_stepwise(orders).select(*schemas.SUMMARY_COLUMNS).collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:3] == y[:3] and x[-2:] == y[-2:]
-        for p, q in zip(x[3:-2], y[3:-2]):
-            assert (p is None and q is None) or p == pytest.approx(q, rel=1e-12)
+    assert sorted(r.id for r in orders.collect()) == [3, 4, 5, 7]
+    _close(_summary_rows(summary.two_sided_summary(orders)), [(34, 1, 10, 3.0, 3.0, 3.0, 6.5, 5.0, 7.0, 2, 16)])
+
+
+@pytest.mark.parametrize("closing", ['"', ""])
+def test_quoted_text_of_any_length(spark, closing):
+    """A note of 100,000 characters after the ninth field is ignored; in place of
+    the price it is no number, and unclosed it swallows the later fields."""
+    note = '"' + "long, note " * 10_000 + closing
+    lines = spark.createDataFrame(
+        [("orders-20261102T180000.csv", 1, "header"), ("orders-20261102T180000.csv", 2, f"1,1,10,100,34,0,5.00,1,9,{note}"),
+         ("orders-20261102T180000.csv", 3, f"2,1,10,100,34,0,{note},1,9")],
+        "dump_file string, line_no long, line string").selectExpr(
+            "*", "timestamp'2026-11-02 18:00:00' AS taken_at", "timestamp'2026-11-02 18:05:00' AS landed_at")
+    orders, rejected = load.load_orders(lines)
+    assert [r.price for r in orders.collect()] == [5]
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(3, "price" if closing else "too_few_fields")]
 
 
 DIRTY = [
@@ -137,7 +152,7 @@ def test_header_only_gives_empty_typed_tables(spark):
 
 
 def test_dedup_laws(spark, odd):
-    from marketlens.sources import tables
+    from orderlens.sources import tables
     raw = tables.book_orders(spark, odd)
     once = dedup.dedup_orders(raw)
     twice = dedup.dedup_orders(once)
@@ -149,17 +164,17 @@ def test_dedup_laws(spark, odd):
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd):
-    from marketlens.sources import tables
+    from orderlens.sources import tables
     raw = tables.book_orders(spark, odd)
-    a = sorted(tuple(r) for r in summary.book_market_summary(raw.repartition(1)).collect())
-    b = sorted(tuple(r) for r in summary.book_market_summary(raw.repartition(13)).collect())
+    a = sorted(tuple(r) for r in summary.book_two_sided_summary(raw.repartition(1)).collect())
+    b = sorted(tuple(r) for r in summary.book_two_sided_summary(raw.repartition(13)).collect())
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert all((p is None and q is None) or p == pytest.approx(q, rel=1e-12) for p, q in zip(x, y))
 
 
 def test_groups_and_systems(spark, odd):
-    from marketlens.sources import tables
+    from orderlens.sources import tables
     raw = tables.book_orders(spark, odd)
     groups = dedup.order_groups(raw)
     assert groups.agg(F.sum("n")).first()[0] == raw.count()
@@ -170,9 +185,9 @@ def test_groups_and_systems(spark, odd):
 def test_two_dump_files_number_on_in_name_order(spark, tmp_path):
     # Two made-up dump files; the second uses CRLF line ends and a blank line.
     header = "order_id,region_id,system_id,station_id,type_id,bid,price,min_volume,vol_remain"
-    (tmp_path / "market-20261102T180000-0000000.csv").write_text(
+    (tmp_path / "orders-20261102T180000-0000000.csv").write_text(
         f"{header}\n1,1,10,100,34,0,5.00,1,9\n2,1,10,100,34,1,4.00,1,3\n")
-    (tmp_path / "market-20261102T190000-0000000.csv").write_bytes(
+    (tmp_path / "orders-20261102T190000-0000000.csv").write_bytes(
         f"{header}\r\n3,1,10,100,34,0,6.00,1,2\r\n\r\n4,1,10,100,35,0,7.00,1,1\r\n".encode())
     lines = read_dump_files(spark, str(tmp_path))
     assert lines.count() == 3 + 4

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-import marketlens.plans.book as book
-from marketlens import schemas
-from marketlens.operators import dedup, load, summary
-from marketlens.plans import ingest, pipeline, storage
-from marketlens.sources import tables
+import orderlens.plans.book as book
+from orderlens import schemas
+from orderlens.operators import dedup, load, summary
+from orderlens.plans import ingest, pipeline, storage
+from orderlens.sources import tables
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 
 
 def test_summary_is_one_scan_without_join_or_python(spark, sf0001):
-    df = summary.book_market_summary(tables.book_orders(spark, sf0001))
+    df = summary.book_two_sided_summary(tables.book_orders(spark, sf0001))
     plan = plan_text(df)
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan
@@ -27,7 +27,7 @@ def test_summary_is_one_scan_without_join_or_python(spark, sf0001):
 
 
 def test_no_python_in_any_book_job(spark, sf0001):
-    for name in ("market_summary", "book_depth_levels", "type_median_price", "cross_system_arbitrage",
+    for name in ("two_sided_summary", "book_depth_levels", "type_median_price", "cross_system_arbitrage",
                  "top_types_by_turnover", "unknown_reference_orders"):
         plan = plan_text(getattr(book, name)(spark, sf0001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
@@ -35,7 +35,7 @@ def test_no_python_in_any_book_job(spark, sf0001):
 
 def test_lookup_reads_one_region(spark, sf0001, tmp_path):
     path = str(tmp_path / "summary")
-    stored = storage.store_summary_for_lookup(summary.book_market_summary(tables.book_orders(spark, sf0001)), path)
+    stored = storage.store_summary_for_lookup(summary.book_two_sided_summary(tables.book_orders(spark, sf0001)), path)
     region, system = stored.select("region_id", "system_id").first()
     looked = storage.lookup_system(spark, path, region, system)
     plan = plan_text(looked)
@@ -64,11 +64,11 @@ def test_append_to_staging_continues_ids(spark, odd, tmp_path):
 def test_run_all_equals_summary_of_loaded_orders(spark, odd, tmp_path):
     out = str(tmp_path / "run")
     written = pipeline.run_pipeline(spark, tables.seed_lines(spark, odd), tables.order_lines(spark, odd), out)
-    assert set(written) == {"regions", "systems", "types", "orders", "quarantine", "market_summary"}
-    stored = storage.read_stored(spark, written["market_summary"], schemas.MARKET_SUMMARY)
+    assert set(written) == {"regions", "systems", "types", "orders", "quarantine", "two_sided_summary"}
+    stored = storage.read_stored(spark, written["two_sided_summary"], schemas.TWO_SIDED_SUMMARY)
     orders, _ = load.load_orders(tables.order_lines(spark, odd))
     cols = list(schemas.SUMMARY_COLUMNS)
-    assert_same(rows_of_spark(stored, cols), rows_of_spark(summary.market_summary(orders), cols))
+    assert_same(rows_of_spark(stored, cols), rows_of_spark(summary.two_sided_summary(orders), cols))
     with pytest.raises(ValueError):
         pipeline.run_pipeline(spark, None, None, out, ["dimensions"])
 
@@ -83,7 +83,7 @@ def test_load_report_laws(spark, odd):
 
 
 def test_running_sums_within_split_large_groups(spark):
-    from marketlens.operators.sequence import running_sums_within
+    from orderlens.operators.sequence import running_sums_within
     # Made-up levels: one group far larger than the others.
     rows = [(1, i, i % 7) for i in range(500)] + [(g, i, 1) for g in range(2, 6) for i in range(5)]
     df = spark.createDataFrame(rows, "g int, price int, w int")

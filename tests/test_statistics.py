@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlens.operators import prices
-from marketlens.sources import tables
+from orderlens.operators import prices
+from orderlens.sources import tables
 
 KEY = ["region_id", "system_id", "station_id", "type_id", "bid", "price", "volume"]
 

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens import schemas
-from marketlens.operators import load, snapshots
-from marketlens.sources import tables
-from marketlens.streaming import jobs
+from orderlens import schemas
+from orderlens.operators import load, snapshots
+from orderlens.sources import tables
+from orderlens.streaming import jobs
 from tests.compare import assert_same, rows_of_spark
 
 T0 = dt.datetime(2030, 1, 1).timestamp()
