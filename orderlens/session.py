@@ -43,8 +43,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder (HDFS, S3, ...) there; jobs keep their
-    checkpoints and intermediate tables beneath it. Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    checkpoints and intermediate tables beneath it. A local session without
+    one gets a fresh local folder; on a cluster that is an error, because
+    executors would not see each other's files.
     """
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None)
     jsc = spark.sparkContext._jsc
@@ -52,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current.isPresent():
         return current.get()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, conf_dir)
     spark.sparkContext.setCheckpointDir(conf_dir)
