@@ -124,8 +124,8 @@ def _confirmed_links(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         "centre", F.pmod(F.xxhash64("doc_id"), F.col("runs")).cast("int").alias("run"), "doc_id"))
     heads = dealt.select("centre", "run", F.col("centre").alias("doc_id")).distinct()
     wanted = heads.withColumn("is_member", F.lit(0)).unionByName(dealt.withColumn("is_member", F.lit(1)))
-    # Repeated rows of one id are compared once.
-    texts = wanted.join(docs, "doc_id").select("centre", "run", "is_member", "doc_id", "text")
+    # Both sides are shuffled however few the candidates are: they grow with the corpus.
+    texts = wanted.hint("merge").join(docs, "doc_id").select("centre", "run", "is_member", "doc_id", "text")
     return (texts.repartition("centre", "run").sortWithinPartitions("centre", "run", "is_member")
             .mapInPandas(_confirm, "a long, b long"))
 
