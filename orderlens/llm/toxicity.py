@@ -16,8 +16,8 @@ without words. Labels are read only for the training sample, which is bounded by
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 from zlib import crc32
 
@@ -26,15 +26,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import corpus_table, free_name
+from .tables import corpus_table, free_name, stored
 
 SAMPLE_DOCS = 4_000
 SAMPLE_CHARS = 20_000
 PIECE = 64
 TOXIC = 0.5
 
-_FEATURES = 1 << 18
-_AFFIXES = (3, 4, 5, 6, 7)
+_FEATURES = 1 << 21
+_BEGINNINGS = (3, 4, 5, 6, 7)
+_ENDINGS = (3, 4)
 _CACHED_WORDS = 200_000
 _CHUNK_CHARS = 1 << 20
 _PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-"
@@ -49,14 +50,12 @@ class Tagger(NamedTuple):
     document: np.ndarray
 
 
-def _beginnings(word: str) -> list[str]:
-    return [word[:n] for n in _AFFIXES if n < len(word)] + [f"{word}$"]
-
-
 def _features(word: str) -> list[int]:
+    """Hashes of the word, its beginnings and its endings; ``_FEATURES`` for those it is too short for."""
     word = word.lower().strip(_PUNCTUATION)
-    endings = [f"-{word[-n:]}" for n in (3, 4) if n < len(word)]
-    return [crc32(f.encode("utf-8", "surrogatepass")) % _FEATURES for f in [*_beginnings(word), *endings]]
+    parts = [f"{word}$", *(word[:n] if n < len(word) else None for n in _BEGINNINGS),
+             *(f"-{word[-n:]}" if n < len(word) else None for n in _ENDINGS)]
+    return [_FEATURES if p is None else crc32(p.encode("utf-8", "surrogatepass")) % _FEATURES for p in parts]
 
 
 def marginals(emission: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,44 +100,39 @@ def _document_features(probability: np.ndarray) -> list[float]:
     return [1.0, np.log(top / (1 - top)), np.log1p(probability[probability >= TOXIC].sum())]
 
 
-def _toxic_words(spellings: list[list[str]], docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _toxic_words(table: np.ndarray, docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Whether each word is spelt in a way that sets toxic documents apart.
 
     Occurrences count once for each word before them, so a passage copied into
-    many documents counts once. If a beginning of words had nothing to do with
-    toxicity, each occurrence would be in a toxic document with these documents'
-    share of all occurrences; a beginning is telling if so many in a row are too
-    unlikely for any of the beginnings tried.
+    many documents counts once. If a spelling had nothing to do with toxicity,
+    each occurrence would be in a toxic document with these documents' share of
+    all occurrences; a spelling is telling if so many in a row are too unlikely
+    for any of the spellings tried.
     """
-    n_words = len(spellings)
-    seen = []
+    n_words = len(table)
+    counts, total = [], []
     for label in (0, 1):
-        pairs = [np.r_[n_words, doc[:-1]] * (n_words + 1) + doc for doc, own in zip(docs, labels) if own == label and len(doc)]
-        seen.append(np.bincount(np.unique(np.concatenate(pairs)) % (n_words + 1), minlength=n_words)
-                    if pairs else np.zeros(n_words, int))
-    share = seen[1].sum() / max(1, seen[0].sum() + seen[1].sum())
+        pairs = [np.r_[n_words, doc[:-1]] * n_words + doc for doc, own in zip(docs, labels) if own == label and len(doc)]
+        seen = np.bincount(np.unique(np.concatenate(pairs)) % n_words, minlength=n_words) if pairs else np.zeros(n_words)
+        counts.append(np.bincount(table.ravel(), np.repeat(seen, table.shape[1]), _FEATURES + 1)[:-1])
+        total.append(seen.sum())
+    share = total[1] / max(1, sum(total))
     if not 0 < share < 1:
         return np.zeros(n_words, bool)
-    counts: tuple[Counter, Counter] = Counter(), Counter()
-    for own, clean, toxic in zip(spellings, *seen):
-        for beginning in own:
-            counts[0][beginning] += int(clean)
-            counts[1][beginning] += int(toxic)
-    least = np.log(0.01 / len(counts[1])) / np.log(share)
-    telling = {b for b, n in counts[1].items() if n >= least and counts[0][b] <= 0.02 * n * (1 - share) / share}
-    return np.array([any(b in telling for b in own) for own in spellings])
+    least = np.log(0.01 / max(1, np.count_nonzero(counts[1]))) / np.log(share)
+    telling = np.r_[(counts[1] >= least) & (counts[0] <= 0.02 * counts[1] * (1 - share) / share), False]
+    return telling[table].any(1)
 
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.5) -> Tagger:
     """Fit the field to the words of labelled texts, then the score to its marginals."""
     vocabulary: dict[str, int] = {}
     docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t.split()], dtype=int) for t in texts]
-    features = [_features(w) for w in vocabulary]
-    width = max(map(len, features), default=1)
-    table = np.full((len(vocabulary) + 1, width), _FEATURES)  # the last feature and the last word are padding
-    for i, own in enumerate(features):
-        table[i, : len(own)] = own
-    is_toxic = np.r_[_toxic_words([_beginnings(w.lower().strip(_PUNCTUATION)) for w in vocabulary], docs, labels), False]
+    width = 1 + len(_BEGINNINGS) + len(_ENDINGS)
+    table = np.full((len(vocabulary) + 1, width), _FEATURES, dtype=np.int32)  # the last word is padding
+    for i, word in enumerate(vocabulary):
+        table[i] = _features(word)
+    is_toxic = _toxic_words(table[:, : -len(_ENDINGS)], docs, labels)
     rows = [_pieces(doc, len(vocabulary)) for doc in docs]
     tags = [is_toxic[r] & bool(label) for r, label in zip(rows, labels)]
     all_rows, all_tags = np.concatenate(rows), np.concatenate(tags)
@@ -146,7 +140,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float =
     bias, transitions = -4.0, np.zeros((2, 2))
     order = np.random.default_rng(3)
     for _ in range(epochs):
-        for part in np.array_split(order.permutation(len(all_rows)), max(1, len(all_rows) // 2048)):
+        for part in np.array_split(order.permutation(len(all_rows)), max(1, len(all_rows) // 4096)):
             row, tag = all_rows[part], all_tags[part]
             real = row < len(vocabulary)
             score = np.where(real, spelling[table].sum(1)[row] + bias, -np.inf)
@@ -160,7 +154,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float =
             bias += rate * miss.sum() / max(1, real.sum())
             seen = np.bincount((2 * tag[:, :-1] + tag[:, 1:]).ravel(), minlength=4).reshape(2, 2)
             transitions += rate * (seen - pairs) / max(1, real.sum())
-    tagger = Tagger(spelling[:-1].astype(np.float32), bias, transitions, np.zeros(3))
+    tagger = Tagger(spelling.astype(np.float32), bias, transitions, np.zeros(3))
     inputs = np.array([_document_features(p) for p in _tag(tagger, texts, {})] or np.zeros((0, 3)))
     return tagger._replace(document=_logistic(inputs, labels))
 
@@ -238,10 +232,12 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS,
     """Train on at most ``sample_docs`` labelled documents, half of them toxic if there are so
     many, none longer than ``sample_chars`` characters and none held out."""
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, sample_chars)).join(usable, "doc_id")
+    short = docs.where(F.length("text").between(1, sample_chars))
+    candidates = stored(short.select("doc_id").join(usable, "doc_id"))
     drawn = F.xxhash64("doc_id", F.lit(5))
-    rows = [r for label in (0, 1) for r in
-            texts.where(F.col("toxic") == label).orderBy(drawn, "doc_id").limit(sample_docs // 2).collect()]
+    sample = reduce(DataFrame.unionByName, [
+        candidates.where(F.col("toxic") == label).orderBy(drawn, "doc_id").limit(sample_docs // 2) for label in (0, 1)])
+    rows = short.select("doc_id", "text").join(F.broadcast(stored(sample)), "doc_id").orderBy("doc_id").collect()
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=float))
 
 
