@@ -58,11 +58,13 @@ def _features(word: str) -> list[int]:
     return [_FEATURES if p is None else crc32(p.encode("utf-8", "surrogatepass")) % _FEATURES for p in parts]
 
 
-def marginals(emission: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(emission: np.ndarray, transitions: np.ndarray,
+              with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward over rows of word scores (toxic against clean).
 
-    Returns each word's probability of being toxic, and the expected numbers of
-    tag pairs. Padding words score minus infinity and so are clean.
+    Returns each word's probability of being toxic and, if asked for, the
+    expected numbers of tag pairs. Padding words score minus infinity and so are
+    clean.
     """
     rows, length = emission.shape
     toxic = np.exp(np.clip(emission, -30, 30)) * np.isfinite(emission)
@@ -81,6 +83,8 @@ def marginals(emission: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray
         behind[t] = state / state.sum(1, keepdims=True)
     both = ahead * behind
     probability = both[:, :, 1] / both.sum(2)
+    if not with_pairs:
+        return probability.T, None
     follow = behind[1:].copy()
     follow[:, :, 1] *= toxic.T[1:]
     pairs = ahead[:-1, :, :, None] * move * follow[:, :, None, :]
@@ -144,7 +148,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float =
             row, tag = all_rows[part], all_tags[part]
             real = row < len(vocabulary)
             score = np.where(real, spelling[table].sum(1)[row] + bias, -np.inf)
-            probability, pairs = marginals(score, transitions)
+            probability, pairs = marginals(score, transitions, with_pairs=True)
             miss = np.where(real, tag - probability, 0.0)
             per_word = np.bincount(row.ravel(), miss.ravel(), len(vocabulary) + 1)
             slope = np.bincount(table.ravel(), np.repeat(per_word, width), _FEATURES + 1) - 1e-3 * spelling
