@@ -110,116 +110,45 @@ def price_outlier_orders(book: DataFrame, factor: int = 10) -> DataFrame:
 _TIE_MARGIN = 1e-9
 
 
-def _clip_types(sigmas: float):
-    """Finish the clipping of many types' remaining prices in one pandas batch.
+def _narrowed(stats: DataFrame, sigmas: float) -> DataFrame:
+    """Each type's price interval cut to ``sigmas`` deviations around its mean."""
+    reach = (F.lit(sigmas) * F.col("std") * F.lit(1 + _TIE_MARGIN)
+             + F.abs(F.col("mean")) * F.lit(_TIE_MARGIN * 1e-3))
+    return (stats.withColumn("low", F.greatest("low", F.col("mean") - reach))
+            .withColumn("high", F.least("high", F.col("mean") + reach)))
 
-    All types of the batch advance together, one vectorised round at a
-    time: per-type mean and population deviation, marks, removal; a type
-    leaves the batch once a round removes nothing from it.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def clip(pdf: "pd.DataFrame") -> "pd.DataFrame":
-        cur = pdf[["type_id", "p"]].copy()
-        state = pdf.groupby("type_id", sort=False)[["removed", "rounds"]].first()
-        results = []
-        while len(cur):
-            grouped = cur.groupby("type_id", sort=False)["p"]
-            stats = pd.DataFrame({"mean": grouped.mean(), "std": grouped.std(ddof=0).fillna(0.0),
-                                  "kept": grouped.size()})
-            row_mean = cur["type_id"].map(stats["mean"]).to_numpy()
-            row_std = cur["type_id"].map(stats["std"]).to_numpy()
-            bound = sigmas * row_std * (1 + _TIE_MARGIN) + np.abs(row_mean) * _TIE_MARGIN * 1e-3
-            out = np.abs(cur["p"].to_numpy() - row_mean) > bound
-            n_out = pd.Series(out, index=cur.index).groupby(cur["type_id"], sort=False).sum()
-            stats["n_out"] = n_out.reindex(stats.index).fillna(0).astype("int64")
-            final = stats[stats["n_out"] == 0]
-            if len(final):
-                results.append(final.join(state).reset_index())
-            changing = stats.index[stats["n_out"] > 0]
-            if len(changing) == 0:
-                break
-            state.loc[changing, "removed"] += stats.loc[changing, "n_out"].to_numpy()
-            state.loc[changing, "rounds"] += 1
-            keep = ~out & cur["type_id"].isin(changing).to_numpy()
-            cur = cur[keep]
-        if not results:
-            return pd.DataFrame({"type_id": [], "mean": [], "std": [], "kept": [], "removed": [], "rounds": []})
-        done = pd.concat(results, ignore_index=True)
-        return done[["type_id", "mean", "std", "kept", "removed", "rounds"]]
-    return clip
-
-
-ROBUST_SCHEMA = "type_id int, mean double, std double, kept bigint, removed bigint, rounds int"
 
-
-def robust_type_price(book: DataFrame, sigmas: float = 3.0, max_rounds: int = 1000,
-                      local_group_rows: int = 200_000) -> DataFrame:
+def robust_type_price(book: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Sell price per type after repeated ``sigmas``-sigma clipping.
 
-    Types are first counted (a partial aggregate). Types with at most
-    ``local_group_rows`` prices are clipped completely in one pandas step,
-    many types per batch (grouped by a hash bucket of the type id) and all
-    their rounds at once. Larger types
-    (at most total/``local_group_rows`` of them, so their ids are broadcast)
-    are clipped in distributed rounds: each round computes the mean and
-    population standard deviation of every such type in one aggregation,
-    marks the prices farther than ``sigmas`` deviations from the mean and
-    checkpoints the marked rows; types whose round removed nothing are
-    final, and once a type is down to ``local_group_rows`` prices it
-    finishes in the pandas step too. No unbounded group is ever gathered in
-    one task, and each round's lineage stays short.
+    The prices that a type has left after some rounds are those inside one
+    interval, so a round is one aggregate over the prices inside the intervals,
+    and only the intervals, one row per type, pass from round to round. A type
+    is done when its interval cuts off no further price; the rounds go on until
+    every type is.
     """
-    spark = book.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = (distinct_content(book)
-            .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
-            .select("type_id", F.col("price").cast("double").alias("p"),
-                    F.lit(0).cast("bigint").alias("removed"), F.lit(0).alias("rounds")))
-    clip = _clip_types(sigmas)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def clip_bounded(rows: DataFrame) -> DataFrame:
-        # Many bounded types per pandas batch: grouped by a hash bucket of the type.
-        bucket = F.pmod(F.xxhash64("type_id"), F.lit(buckets))
-        return rows.groupBy(bucket.alias("_bucket")).applyInPandas(clip, ROBUST_SCHEMA)
-
-    big = (base.groupBy("type_id").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > local_group_rows).select("type_id"))
-    if big.isEmpty():
-        return clip_bounded(base)
-    big = F.broadcast(big)
-    finished: list[DataFrame] = [clip_bounded(base.join(big, "type_id", "left_anti"))]
-    active = base.join(big, "type_id", "left_semi")
-    for _ in range(max_rounds):
-        stats = active.groupBy("type_id").agg(
-            F.avg("p").alias("mean"), F.stddev_pop("p").alias("std"), F.count(F.lit(1)).alias("kept"))
-        bound = (F.lit(sigmas) * F.col("std") * F.lit(1 + _TIE_MARGIN)
-                 + F.abs(F.col("mean")) * F.lit(_TIE_MARGIN * 1e-3))
-        scored = (active.join(stats, "type_id", "inner")
-                  .withColumn("_out", F.abs(F.col("p") - F.col("mean")) > bound))
-        marks = scored.groupBy("type_id").agg(F.count_if("_out").alias("_n_out"))
-        round_rows = scored.join(marks, "type_id", "inner").checkpoint(eager=True)
-        done = (round_rows.where(F.col("_n_out") == 0)
-                .groupBy("type_id").agg(*[F.first(c).alias(c) for c in ("mean", "std", "kept", "removed", "rounds")]))
-        finished.append(done)
-        changing = round_rows.where(F.col("_n_out") > 0)
-        if changing.isEmpty():
-            break
-        remaining = (changing.where(~F.col("_out"))
-                     .select("type_id", "p", (F.col("removed") + F.col("_n_out")).cast("bigint").alias("removed"),
-                             (F.col("rounds") + 1).alias("rounds"),
-                             (F.col("kept") - F.col("_n_out")).alias("_left")))
-        small = remaining.where(F.col("_left") <= local_group_rows).drop("_left")
-        finished.append(clip_bounded(small))
-        active = remaining.where(F.col("_left") > local_group_rows).drop("_left")
-        if active.isEmpty():
+    ensure_checkpoint_dir(book.sparkSession)
+    prices = (distinct_content(book)
+              .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
+              .select("type_id", F.col("price").cast("double").alias("p"))).checkpoint()
+    measures = (F.avg("p").alias("mean"), F.stddev_pop("p").alias("std"), F.count(F.lit(1)).alias("kept"))
+    first = prices.groupBy("type_id").agg(*measures).select(
+        "*", F.col("kept").alias("total"), F.lit(0).alias("rounds"),
+        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    current = _narrowed(first, sigmas)
+    finished: DataFrame | None = None
+    while True:
+        bounds = current.select("type_id", "low", "high", "total", "rounds", F.col("kept").alias("before"))
+        inside = prices.join(bounds, "type_id").where(F.col("p").between(F.col("low"), F.col("high")))
+        clipped = inside.groupBy(*bounds.columns).agg(*measures).checkpoint()
+        done = clipped.where(F.col("kept") == F.col("before"))
+        finished = done if finished is None else finished.unionByName(done)
+        changed = clipped.where(F.col("kept") < F.col("before"))
+        if changed.isEmpty():
             break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select("type_id", "mean", "std", "kept", "removed", F.col("rounds").cast("int"))
+        current = _narrowed(changed.withColumn("rounds", F.col("rounds") + 1), sigmas)
+    return finished.select("type_id", "mean", "std", "kept", (F.col("total") - F.col("kept")).alias("removed"),
+                           F.col("rounds").cast("int"))
 
 
 def price_anomaly_scores(book: DataFrame, threshold: float = 5.0, accuracy: int = 10000) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
 from orderlens.operators import prices
 from orderlens.sources import tables
 
@@ -103,13 +104,18 @@ def test_anomaly_scores_flag_planted_outliers(spark):
     assert len(flagged) <= 4
 
 
-def test_robust_distributed_rounds_match_grouped_step(spark, odd):
-    book = tables.book_orders(spark, odd)
-    local = {r.type_id: r for r in prices.robust_type_price(book).collect()}
-    spread = {r.type_id: r for r in prices.robust_type_price(book, local_group_rows=3).collect()}
-    assert set(local) == set(spread)
-    for t, a in local.items():
-        b = spread[t]
-        assert (a.kept, a.removed, a.rounds) == (b.kept, b.removed, b.rounds), t
-        assert a.mean == pytest.approx(b.mean, rel=1e-9)
-        assert a.std == pytest.approx(b.std, rel=1e-9, abs=1e-9 * abs(a.mean))
+def test_clipping_takes_as_many_rounds_as_it_needs(spark):
+    """Each price lies so far out that only one goes per round."""
+    levels = [1.0, 1.01] * 12 + [10.0 ** k for k in range(1, 13)]
+    rows = [(i, 1, 10, 100 + i, 34, 0, f"{p:.2f}", 1) for i, p in enumerate(levels)] + [(99, 1, 10, 1, 35, 0, "5.00", 1)]
+    book = spark.createDataFrame(
+        rows, "id long, region_id int, system_id int, station_id int, type_id int, bid int, price string, volume int",
+    ).withColumn("price", F.col("price").cast("decimal(18,2)"))
+    got = {r.type_id: r for r in prices.robust_type_price(book).collect()}
+    left, rounds = np.array(levels), 0
+    while (far := np.abs(left - left.mean()) > 3 * left.std() * (1 + 1e-9)).any():
+        left, rounds = left[~far], rounds + 1
+    assert rounds >= 10
+    assert (got[34].kept, got[34].removed, got[34].rounds) == (len(left), len(levels) - len(left), rounds)
+    assert got[34].mean == pytest.approx(left.mean())
+    assert (got[35].kept, got[35].removed, got[35].rounds) == (1, 0, 0)
