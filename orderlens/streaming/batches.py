@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
-
 
 def table_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}"
@@ -28,15 +26,25 @@ def read_batches(spark: SparkSession, out_dir: str, table: str, schema=None,
                  before: int | None = None) -> DataFrame | None:
     """All committed batches of ``table`` (optionally only those before a batch id)."""
     path = table_path(out_dir, table)
-    if not path_exists(spark, path):
+    folders = _committed(spark, path, before)
+    if not folders:
         return None
-    reader = spark.read
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(int(before)))
-    return df
+    return reader.parquet(*folders)
+
+
+def _committed(spark: SparkSession, path: str, before: int | None) -> list[str]:
+    """The batch folders whose write ended, which Spark marks with a ``_SUCCESS`` file.
+
+    A job stopped in mid-write leaves a folder without it; the batch runs again.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    folders = [f.getPath().getParent() for f in files or []]
+    return [f.toString() for f in folders
+            if before is None or int(f.getName().removeprefix("batch_id=")) < before]
 
 
 def read_compacted(spark: SparkSession, out_dir: str, changes: str, snapshots: str, schema,

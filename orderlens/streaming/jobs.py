@@ -202,7 +202,7 @@ def current_order_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 HOUR_PARTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                            T.StructField("accepted", T.LongType()), T.StructField("files", T.LongType())])
-WATERMARK = T.StructType([T.StructField("max_taken", T.TimestampType())])
+WATERMARK = T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("max_taken", T.TimestampType())])
 
 
 def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, int], None]:
@@ -213,15 +213,21 @@ def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, in
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = batches.read_batches(spark, out_dir, "watermark", WATERMARK, before=batch_id)
-        prev = done.agg(F.max("max_taken")).collect()[0][0] if done is not None else None
         classified = classify_lines(batch)
         files = classified.groupBy("dump_file").agg(
             F.min("taken_at").alias("taken_at"), F.min("landed_at").alias("landed_at"),
             F.count_if(~F.col("skipped") & F.col("reason").isNull()).alias("accepted"))
-        # Files of one batch are few; the running maximum over earlier-landed
-        # files of the batch is a window over that handful of rows.
-        earlier = Window.orderBy("landed_at", "dump_file").rowsBetween(Window.unboundedPreceding, -1)
-        prev_col = F.lit(prev).cast("timestamp") if prev is not None else F.lit(None).cast("timestamp")
+        # Only files that landed strictly earlier can make a file late. Those of
+        # earlier batches can share the instant of this batch's first files.
+        first = files.agg(F.min("landed_at")).collect()[0][0]
+        prev = before_first = None
+        if done is not None:
+            prev, before_first = done.agg(F.max("max_taken"), F.max(F.when(
+                F.col("landed_at") < F.lit(first).cast("timestamp"), F.col("max_taken")))).collect()[0]
+        prev_col = F.when(F.col("landed_at") > F.lit(first).cast("timestamp"), F.lit(prev).cast("timestamp")
+                          ).otherwise(F.lit(before_first).cast("timestamp"))
+        # Files of one batch are few, so this window has a handful of rows.
+        earlier = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(prev_col, F.max("taken_at").over(earlier))
         judged = files.withColumn("_seen", seen).withColumn(
             "late", F.col("_seen").isNotNull() & (F.col("taken_at") < F.col("_seen") - allowance)).persist()
@@ -236,7 +242,8 @@ def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, in
             batches.write_batch(hours, out_dir, "hour_parts", batch_id)
             top = judged.agg(F.max("taken_at")).collect()[0][0]
             new_max = max([t for t in (prev, top) if t is not None], default=None)
-            batches.write_batch(spark.createDataFrame([(new_max,)], WATERMARK), out_dir, "watermark", batch_id)
+            batches.write_batch(judged.groupBy("landed_at").agg(F.max("taken_at").alias("max_taken")),
+                                out_dir, "watermark", batch_id)
             if new_max is not None:
                 parts = batches.read_batches(spark, out_dir, "hour_parts", HOUR_PARTS)
                 emitted = batches.read_batches(spark, out_dir, "closed_hours", before=batch_id)

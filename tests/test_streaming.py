@@ -12,7 +12,7 @@ import pytest
 from orderlens import schemas
 from orderlens.operators import load, snapshots
 from orderlens.sources import tables
-from orderlens.streaming import jobs
+from orderlens.streaming import batches, jobs
 from tests.compare import assert_same, rows_of_spark
 
 T0 = dt.datetime(2030, 1, 1).timestamp()
@@ -140,3 +140,25 @@ def test_hourly_counts_drop_late_files(spark, tmp_path):
     assert [r.dump_file for r in dropped] == ["f3.csv"]
     closed = spark.read.parquet(f"{out}/closed_hours").collect()
     assert sorted(r.window_start.replace(tzinfo=None) for r in closed) == [h(t)]
+
+
+def test_files_that_land_at_the_same_instant_do_not_make_each_other_late(spark, tmp_path):
+    day = lambda d: pd.Timestamp(2030, 1, d, tz="UTC")
+    rows = [("a", day(20), day(21)), ("b", day(2), day(21)), ("c", day(2), day(22))]
+    files = spark.createDataFrame([(f, 1, "header", t.to_pydatetime(), l.to_pydatetime()) for f, t, l in rows],
+                                  "dump_file string, line_no long, line string, taken_at timestamp, landed_at timestamp")
+    for name, parts in (("one", ["abc"]), ("each", ["a", "b", "c"])):
+        out = str(tmp_path / name)
+        for batch_id, part in enumerate(parts):
+            jobs.hourly_batch(out, 24 * 3600)(files.where(files.dump_file.isin(*part)), batch_id)
+        assert [r.dump_file for r in batches.read_batches(spark, out, "dropped_files").collect()] == ["c"]
+
+
+def test_batches_stopped_in_mid_write_are_not_read(spark, tmp_path):
+    out = str(tmp_path)
+    (tmp_path / "progress" / "batch_id=0" / "_temporary").mkdir(parents=True)
+    assert batches.read_batches(spark, out, "progress") is None
+    batches.write_batch(spark.range(3), out, "progress", 0)
+    (tmp_path / "progress" / "batch_id=1").mkdir()
+    assert batches.read_batches(spark, out, "progress").count() == 3
+    assert batches.read_batches(spark, out, "progress", before=0) is None
