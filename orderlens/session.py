@@ -71,11 +71,3 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         parts = parts + (uuid.uuid4().hex,)
     return "/".join([base, "orderlens-work", *parts])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, S3, ...)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
