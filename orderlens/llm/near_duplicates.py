@@ -4,10 +4,12 @@ Every document is the set of its five-word shingles. One hash per shingle fills
 the bins of the document's signature with the least value that falls into each;
 an empty bin copies a full one, chosen by a fixed sequence of hashes that is the
 same for all documents. Groups of four bins are hashed to buckets. Within a
-bucket, documents are not paired with each other but with a few centres, so the
-number of candidates grows with the number of documents and not with the square
-of a bucket. Candidates are confirmed on the full shingle sets, and confirmed
-links are joined to components.
+bucket, documents are first paired with a few centres only, so near copies in a
+large bucket are found in about as many comparisons as it has documents.
+Candidates are confirmed on the full shingle sets, and confirmed links are joined
+to components. Buckets that still span several components are compared again with
+more centres, until any two documents of a bucket are in one component or have
+been compared.
 
 Documents with equal shingle sets are one class from the start, so a text copied
 a million times is one entry of its buckets. The centres are the documents that
@@ -38,8 +40,12 @@ SIMILARITY_PERCENT = 75
 BINS = 128
 ROWS_PER_BAND = 4
 CENTRES = 4
+#: Times as many centres in each further comparison of a bucket.
+MORE_CENTRES = 8
 #: Candidates of one centre that are compared in one run of rows.
 CENTRE_RUN = 500
+#: Centres of one bucket that are held in memory together.
+CENTRES_HELD = 64
 
 _EMPTY = np.uint64(2**64 - 1)
 _DONORS = np.random.default_rng(7).integers(0, BINS, (64 * BINS, BINS))
@@ -95,6 +101,91 @@ def _candidates(classes: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre").alias("centre"), F.greatest("doc_id", "centre").alias("doc_id")).distinct())
 
 
+def _open_buckets(members: DataFrame, components: DataFrame, centres: int) -> DataFrame:
+    """The members of buckets that span several components, with their component.
+
+    Documents outside a bucket's largest component are its possible centres. About
+    ``centres`` of them are marked, or all of them, and then ``complete`` is set:
+    of two documents in different components, one is outside the largest.
+    """
+    labelled = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    buckets = (labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("bucket").agg(F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("outside"),
+                                      F.max(F.struct("n", "component"))["component"].alias("largest"))
+               .where(F.col("outside") > 0)
+               .selectExpr("bucket", "n", "outside", "largest", f"int(ceil(log2(greatest(outside / {centres}, 1)))) AS bits"))
+    return labelled.join(buckets, "bucket").selectExpr(
+        "bucket", "doc_id", "component", "bits = 0 AS complete",
+        "component != largest AND xxhash64(doc_id) & (shiftleft(1L, bits) - 1) = 0 AS is_centre",
+        f"int(ceil(n / {CENTRE_RUN})) AS runs", f"int(ceil(outside / shiftleft(1L, bits) / {CENTRES_HELD})) AS parts")
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare each run's documents with all its centres, which come first in the run."""
+    run, centres, keys = None, [], None
+    for batch in batches:
+        links = []
+        for key, is_member, doc, component, words in zip(
+                zip(batch["bucket"], batch["part"], batch["run"]), batch["is_member"], batch["doc_id"],
+                batch["component"], word_hashes(batch["text"].tolist())):
+            shingles = shingle_set(words)
+            if key != run:
+                run, centres, keys = key, [], None
+            if not is_member:
+                centres.append((doc, component, shingles))
+                continue
+            if not centres:
+                continue
+            if keys is None:
+                ids, components = (np.array([c[k] for c in centres]) for k in (0, 1))
+                sizes = np.array([len(c[2]) for c in centres])
+                keys = np.concatenate([c[2] for c in centres])
+                order = np.argsort(keys)
+                keys, owners = keys[order], np.repeat(np.arange(len(centres)), sizes)[order]
+            first, last = np.searchsorted(keys, shingles), np.searchsorted(keys, shingles, "right")
+            n = last - first
+            held = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owners[held], minlength=len(centres))
+            similar = 100 * shared >= SIMILARITY_PERCENT * (sizes + len(shingles) - shared)
+            links += [(c, doc) for c in ids[similar & (components != component)]]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _further_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): similar documents of a bucket in different components, one a marked centre.
+
+    A bucket's centres and members are dealt into parts and runs, and every part
+    meets every run, so a large bucket is the work of many tasks.
+    """
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["bucket", "part", "run", "is_member", "doc_id", "component"]
+    centres = members.where("is_centre").withColumn("is_member", F.lit(0)).withColumn("part", dealt("parts"))
+    others = members.withColumn("is_member", F.lit(1)).withColumn("run", dealt("runs"))
+    wanted = (centres.withColumn("run", every("runs")).select(columns)
+              .unionByName(others.withColumn("part", every("parts")).select(columns)))
+    return (wanted.hint("merge").join(docs, "doc_id").select(*columns, "text")
+            .repartition("bucket", "part", "run").sortWithinPartitions("bucket", "part", "run", "is_member")
+            .mapInPandas(_compare, "a long, b long"))
+
+
+def _components(firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, buckets) and the texts -> (node, component)."""
+    components = stored(connected_components(stored(_confirmed_links(_candidates(firsts), docs))))
+    members, centres = firsts.select("doc_id", F.explode("buckets").alias("bucket")), CENTRES
+    while True:
+        centres *= MORE_CENTRES
+        members = stored(_open_buckets(members, components, centres))
+        links = stored(_further_links(members, docs))
+        if not links.isEmpty():
+            known = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
+            components = stored(connected_components(known.unionByName(links)))
+        members = members.where(~F.col("complete")).select("doc_id", "bucket")
+        if members.isEmpty():
+            return components
+
+
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compare each run's documents with the centre's text, which comes first in the run."""
     run, centre = None, None
@@ -142,8 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = filled.groupBy("content").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
     classes = stored(classes)
     firsts = filled.join(classes.select(F.col("class_id").alias("doc_id"), "content"), ["doc_id", "content"])
-    links = stored(_confirmed_links(_candidates(firsts.select("doc_id", "buckets")), docs))
-    components = connected_components(links)
+    components = _components(firsts.select("doc_id", "buckets"), docs)
     grouped = (classes.join(components, F.col("class_id") == F.col("node"), "left")
                .where((F.col("n") > 1) | F.col("component").isNotNull())
                .select("content", F.coalesce("component", "class_id").alias("group_id")))

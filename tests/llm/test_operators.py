@@ -97,6 +97,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, []).limit(0)).count() == 0
 
 
+def test_near_duplicates_are_found_among_unlike_documents_of_one_bucket(spark):
+    texts = [" ".join(prose(i % 300, 60) + ["end"] * (i // 300)) for i in range(600)]
+    docs = documents(spark, texts).select("doc_id", "text")
+    one_bucket = docs.select("doc_id", F.array(F.lit(1).cast("long")).alias("buckets"))
+    got = {r.node: r.component for r in near_duplicates._components(one_bucket, docs).collect()}
+    assert got == {i: i % 300 for i in range(600)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
