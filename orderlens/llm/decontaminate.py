@@ -2,9 +2,9 @@
 
 A seed is a hash of some tokens of a short stretch of text; the mask says which
 positions count, the others may differ. Every stretch of every document is
-looked up among the benchmark's seeds. The hits of one document and item that
-lie on one alignment are put together, and the tokens they show to agree are
-counted, so passages with substituted words are found too.
+looked up among the benchmark's seeds. A hit proposes an alignment of a document
+and an item; along it all tokens of both are compared, so passages with
+substituted words are found too, as long as one seed is left whole.
 
 Tokens are runs of letters and digits in lower case. A document and an item
 overlap if, in one alignment, at least half of the item's tokens agree (8 at
@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import corpus_table, free_name, stored
+from .tables import broadcast_within, corpus_table, free_name, stored
 
 TOKEN = r"[\p{L}\p{N}]+"
 #: Positions that count, by mask.
@@ -29,6 +29,8 @@ STRETCH, STRETCH_AGREES = 13, 10
 MIN_AGREES = 8
 #: Benchmark seeds broadcast at a time; more are looked up in further passes.
 SEEDS_PER_PASS = 2_000_000
+#: More alignments than these are joined with their documents by a shuffle.
+BROADCAST_ALIGNMENTS = 200_000
 
 
 def tokens(text: Column) -> Column:
@@ -50,24 +52,24 @@ def _seeds(texts: DataFrame, id_col: str) -> DataFrame:
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, item_id, agreeing, item_tokens): each document and item that overlap, once."""
-    items = stored(benchmark.select("item_id", tokens(F.col("text")).alias("words")))
-    seeds = stored(_seeds(items, "item_id").join(
-        items.groupBy("item_id").agg(F.max(F.size("words")).alias("item_tokens")), "item_id"))
-    seeds = seeds.withColumnRenamed("place", "item_place")
+    items = stored(benchmark.select("item_id", tokens(F.col("text")).alias("item_words")))
+    seeds = stored(_seeds(items.withColumnRenamed("item_words", "words"), "item_id").withColumnRenamed("place", "item_place"))
     passes = max(1, math.ceil(seeds.count() / SEEDS_PER_PASS))
-    looked_up = _seeds(docs.select(F.col(id_col).alias("doc_id"), tokens(F.col("text")).alias("words")), "doc_id")
+    # The text's hash tells documents with the same id, or none, apart.
+    texts = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64("text").alias("content")).alias("doc"), "text")
+    looked_up = _seeds(texts.select("doc", tokens(F.col("text")).alias("words")), "doc")
     hits = None
     for n in range(passes):
         part = seeds.where(F.pmod("seed", F.lit(passes)) == n) if passes > 1 else seeds
         found = (looked_up.join(F.broadcast(part), ["seed", "mask"])
-                 .select("doc_id", "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"),
-                         "item_place", "mask"))
+                 .select("doc", "item_id", (F.col("place") - F.col("item_place")).alias("shift")))
         hits = found if hits is None else hits.unionByName(found)
-    offsets = F.array(*[F.array(*map(F.lit, mask)) for mask in MASKS])
-    agreeing = F.array_distinct(F.flatten(F.transform(
-        "hits", lambda h: F.transform(offsets[h["mask"]], lambda p: p + h["item_place"]))))
-    aligned = (hits.groupBy("doc_id", "item_id", "item_tokens", "shift")
-               .agg(F.collect_set(F.struct("item_place", "mask")).alias("hits")).withColumn("agreeing", agreeing))
+    alignments = stored(hits.distinct())
+    aligned = (texts.join(broadcast_within(alignments, BROADCAST_ALIGNMENTS), "doc")
+               .select("doc.doc_id", "item_id", "shift", tokens(F.col("text")).alias("words"))
+               .join(items, "item_id").withColumn("item_tokens", F.size("item_words"))
+               .withColumn("agreeing", F.expr("filter(sequence(0, item_tokens - 1), "
+                                              "p -> get(words, p + shift) = get(item_words, p))")))
     stretch = F.exists("agreeing", lambda p: F.size(F.filter(
         "agreeing", lambda q: (q >= p) & (q < p + STRETCH))) >= STRETCH_AGREES)
     enough = F.greatest(F.ceil(F.col("item_tokens") / 2), F.least(F.lit(MIN_AGREES), F.col("item_tokens")))

@@ -54,6 +54,18 @@ def test_benchmark_passages_with_substituted_words_are_found(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_tokens_beside_a_seed_are_compared(spark):
+    item = prose(1, 15)
+    # One run of five tokens is whole; of the others, every second or third is substituted.
+    changed = [("other" if i in (5, 7, 9, 12) else w) for i, w in enumerate(item)]
+    few = [("other" if i >= 5 and i not in (6, 11) else w) for i, w in enumerate(item)]
+    passage = item[:5] + ["other", item[6], "other", item[8], "other", *item[10:12], "other"]
+    docs = documents(spark, [" ".join(prose(2, 30) + changed), " ".join(few), " ".join(passage)])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.agreeing for r in decontaminate.overlaps(docs, items).collect()}
+    assert found == {0: 11, 2: 9}
+
+
 def test_mix_targets_and_copies(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 1000), (None, 0)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
