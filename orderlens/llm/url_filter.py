@@ -25,7 +25,8 @@ from .tables import corpus_table, stored
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"(?i)\bhref\s*=\s*[\"']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#\"'\s>]+)"
 DAMPING = 0.85
-HOPS = 10
+#: Ranks are final once no host gains more than this share of its own rank in a hop.
+LEAST_GAIN = 1e-9
 
 
 class UrlRule(NamedTuple):
@@ -71,12 +72,13 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def spread_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, hops: int = HOPS) -> DataFrame:
+def spread_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of both kinds: (kind, host, rank).
 
     ``seeds`` has (kind, host, weight); distrust walks the links backwards. Each
-    hop passes on ``damping`` of what arrived in the last one, so after ``hops``
-    hops what is left out is below damping**hops of the total.
+    hop passes on ``damping`` of what arrived in the last one. Gains are measured
+    against each host's own rank, so a host reached for the first time, however
+    far from the seeds, always leads to another hop.
     """
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "links") \
         .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"),
@@ -84,17 +86,14 @@ def spread_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, h
     out = both.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
     steps = stored(both.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("links") / F.col("all_links")).alias("share")))
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = stored(seeds.join(total, "kind").select("kind", "host", ((1 - damping) * F.col("weight") / F.col("total")).alias("rank")))
-    arrived, ranks = start, start
-    for _ in range(hops):
-        if steps.isEmpty():
-            break
-        arrived = stored(arrived.join(steps, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
-                         .agg((damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")))
-        if arrived.isEmpty():
-            break
-        ranks = ranks.unionByName(arrived)
-    return ranks.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+    start = (1 - damping) * F.col("weight") / F.col("total")
+    ranks = stored(seeds.join(total, "kind").select("kind", "host", start.alias("rank"), start.alias("gain")))
+    while not steps.isEmpty() and not ranks.where(F.col("gain") > LEAST_GAIN * F.col("rank")).isEmpty():
+        arrived = (ranks.where(F.col("gain") > 0).join(steps, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
+                   .agg((damping * F.sum(F.col("gain") * F.col("share"))).alias("gain")))
+        ranks = stored(ranks.withColumn("gain", F.lit(0.0)).unionByName(arrived.withColumn("rank", F.col("gain")))
+                       .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("gain").alias("gain")))
+    return ranks.select("kind", "host", "rank")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:

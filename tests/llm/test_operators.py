@@ -187,6 +187,13 @@ def test_url_rules_and_links(spark):
                    6: ("", "", None, "allow"), 7: ("x.org", "/fr/", "org/fr/", "allow")}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [f"h{i}.com" for i in range(14)] + ["bad.net"]
+    rows = [(i, f"http://{h}/", f'<a href="http://{after}/">') for i, (h, after) in enumerate(zip(hosts, hosts[1:] + ["bad.net"]))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judge_pages(pages).collect()} == {"block"}
+
+
 def test_nearest_vectors(spark):
     drawn = np.random.default_rng(5).normal(size=(900, 8))
     drawn[300:600] = drawn[0]
