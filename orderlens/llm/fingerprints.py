@@ -8,8 +8,8 @@ fingerprint, a few percent of the text's size. Two fingerprints are as alike as
 filters overlap beyond what chance gives.
 
 Equal texts have equal fingerprints if made with the same ranks. Texts below
-``SHORT_TEXT`` bytes use strings of ``SHORT_WINDOW`` bytes, all of them features; a
-still shorter one is one feature. Null and empty texts have an empty fingerprint, which is like
+``SHORT_TEXT`` bytes have few such strings, so all their strings of ``SHORT_WINDOW``
+bytes are features too; a still shorter text is one feature. Null and empty texts have an empty fingerprint, which is like
 another empty one and like no other. Texts of any length are read whole. Without any
 texts, all entropies are equally rare.
 """
@@ -29,7 +29,7 @@ from .shingles import mix
 
 WINDOW = 16
 SHORT_TEXT = 128
-SHORT_WINDOW = 4
+SHORT_WINDOW = 3
 #: Neighbouring strings among which the rarest is sought, and in how many such
 #: neighbourhoods a feature must be the rarest.
 NEIGHBOURS = 64
@@ -160,7 +160,7 @@ def fingerprints(texts: list[str | None], ranks: np.ndarray) -> list[str]:
     encoded = [_as_bytes(text) for text in texts]
     short = [(row, _short_features(text)) for row, text in enumerate(encoded) if len(text) < SHORT_TEXT]
     found = [(np.full(len(features), row), features) for row, features in short]
-    found += _rare_strings([text if len(text) >= SHORT_TEXT else b"" for text in encoded], ranks)
+    found += _rare_strings(encoded, ranks)
     owner, feature = (np.concatenate([np.zeros(0, kind)] + [f[k] for f in found]) for k, kind in ((0, np.int64), (1, np.uint64)))
     # Each feature of a text counts once, where it comes first.
     order = np.lexsort((np.arange(len(owner)), feature, owner))

@@ -49,7 +49,7 @@ def test_likeness(spark):
     prints = df.select("id", *[fp.fingerprint_column(c, ranks).alias(c) for c in ("text", "edited", "other")])
     for row in prints.select("id", fp.likeness_column("text", "edited").alias("near"), fp.likeness_column("text", "other").alias("far"),
                              fp.likeness_column("text", "text").alias("same")).collect():
-        assert row["same"] == 1 and row["near"] > 0.45 > 0.25 > row["far"], row
+        assert row["same"] == 1 and row["near"] > 0.5 > 0.4 > row["far"], row
 
 
 def test_odd_texts(spark):
