@@ -42,6 +42,7 @@ FILTER_FEATURES = 160
 LEVELS = 1000
 
 _PIECE_BYTES = 1 << 18
+_TEXTS_AT_ONCE = 500
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 2**64) for k in range(WINDOW)], np.uint64)
 _CODES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 #: n * log2(n) in fixed point, so that sums do not depend on where a text stands in a batch.
@@ -157,6 +158,10 @@ def _short_features(text: bytes) -> np.ndarray:
 
 def fingerprints(texts: list[str | None], ranks: np.ndarray) -> list[str]:
     """The fingerprint of each text: its filters one after the other, in base 64."""
+    return [made for at in range(0, len(texts), _TEXTS_AT_ONCE) for made in _fingerprints(texts[at : at + _TEXTS_AT_ONCE], ranks)]
+
+
+def _fingerprints(texts: list[str | None], ranks: np.ndarray) -> list[str]:
     encoded = [_as_bytes(text) for text in texts]
     short = [(row, _short_features(text)) for row, text in enumerate(encoded) if len(text) < SHORT_TEXT]
     found = [(np.full(len(features), row), features) for row, features in short]
