@@ -38,14 +38,15 @@ def exclusive_prefix_sums(df: DataFrame, order: Sequence[Column | str], values:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = _order_exprs(order)
-    parts = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(values)
     tmp = {n: f"_v_{i}" for i, n in enumerate(names)}
     staged = df
     for n in names:
         v = values[n]
         staged = staged.withColumn(tmp[n], F.col(v) if isinstance(v, str) else v)
-    sliced = (staged.repartitionByRange(parts, *order_cols)
+    # Without a number, adaptive execution joins small slices by their measured size.
+    dealt = staged.repartitionByRange(num_slices, *order_cols) if num_slices else staged.repartitionByRange(*order_cols)
+    sliced = (dealt
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
     before_in_slice = (Window.partitionBy("_slice").orderBy(*order_cols)

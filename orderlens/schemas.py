@@ -28,6 +28,9 @@ ORDERS = T.StructType([
     T.StructField("volume", T.IntegerType()),
 ])
 
+# Orders with prices held as 32-bit floats.
+FLOAT_ORDERS = T.StructType([T.StructField(f.name, T.FloatType() if f.name == "price" else f.dataType) for f in ORDERS.fields])
+
 TWO_SIDED_SUMMARY = T.StructType([
     T.StructField("type_id", T.IntegerType()),
     T.StructField("region_id", T.IntegerType()),
