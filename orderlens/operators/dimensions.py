@@ -20,7 +20,7 @@ DIMS = ("regions", "systems", "types")
 # Groups: 1 table, 2 id, 3 region id (systems only), 4 the quoted name - the
 # text up to the last quote before the closing ")".
 STATEMENT = (r"^(?i:insert)\s+(?i:into)\s+(regions|systems|types)\s+(?i:values)\s*"
-             r"\(([+-]?[0-9]+),(?:([+-]?[0-9]+),)?'(.*)'\)$")
+             r"\(([+-]?[0-9]+),(?:([+-]?[0-9]+),)?'((?s:.*))'\)$")
 
 
 def parse_seed_lines(seed: DataFrame) -> DataFrame:

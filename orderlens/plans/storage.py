@@ -2,25 +2,100 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..session import ensure_checkpoint_dir
 
+#: Parts of a table that rows are merged into.
+MERGE_PARTS = 16
 
-def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Rename ``new`` to ``path``. What was there stays beside it as ``<path>.replaced-<number>``."""
+    source, files = _file_system(spark, new)
+    target, _ = _file_system(spark, path)
+    if files.exists(target):
+        if not files.rename(target, _file_system(spark, f"{path}.replaced-{uuid.uuid4().hex}")[0]):
+            raise OSError(f"cannot set the old {path} aside")
+    if not files.rename(source, target):
+        raise OSError(f"cannot move {new} to {path}")
+
+
+def write_replace(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
     """Full refresh: the table at ``path`` is replaced as a whole by ``df``.
 
-    Spark writes the new files first and commits them with the job, so a
-    failed run leaves no half-written table behind the committed one.
+    The new table is written beside the old one and takes its place by renaming, so a
+    failed run leaves the old table as it was, and ``df`` may read from it. The old
+    version is kept beside the new one; deleting it is the caller's decision.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = path.rstrip("/")
+    new = f"{path}.new-{uuid.uuid4().hex}"
+    df.write.options(**(options or {})).partitionBy(*partition_by).parquet(new)
+    _put_in_place(df.sparkSession, new, path)
+
+
+def write_text_file(lines: DataFrame, path: str, column: str, order_by: Sequence[str]) -> None:
+    """Write a column as one text file, a row a line, in order; an existing file is replaced.
+
+    One task writes the file, so this is for tables that people read, not for large ones.
+    """
+    folder = f"{path}.new-{uuid.uuid4().hex}"
+    lines.repartition(1).sortWithinPartitions(*order_by).select(column).write.text(folder)
+    written, files = _file_system(lines.sparkSession, folder)
+    part = next(f.getPath().toString() for f in files.listStatus(written) if f.getPath().getName().startswith("part-"))
+    _put_in_place(lines.sparkSession, part, path)
+    files.delete(written, True)
+
+
+def _with_part(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(MERGE_PARTS)).cast("int"))
+
+
+def write_for_merging(df: DataFrame, path: str, key: str) -> None:
+    """Replace the table at ``path`` by one that :func:`merge_rows` can merge rows into."""
+    write_replace(_with_part(df, key).repartition("part"), path, ("part",))
+
+
+def merge_rows(path: str, updates: DataFrame, schema: T.StructType, key: str, order_by: Sequence[str] = ()) -> None:
+    """Merge ``updates`` into the table at ``path`` by ``key``: new keys are added, known ones updated.
+
+    With ``order_by`` a row is only replaced by one that comes later in that order.
+    The table is kept in parts by the key's hash. Only parts with a change are written,
+    so merging the same rows twice changes nothing. The table is created if there is none.
+    """
+    spark, names = updates.sparkSession, schema.fieldNames()
+    ensure_checkpoint_dir(spark)
+    updates = _with_part(updates.select(*names), key).checkpoint()
+    folder, files = _file_system(spark, path)
+    stored_schema = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+    current = (spark.read.schema(stored_schema).parquet(path) if files.exists(folder)
+               else spark.createDataFrame([], stored_schema))
+    rank = F.struct(*order_by, "is_new") if order_by else F.struct("is_new")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("part", key).agg(F.max_by(F.struct(*names), rank).alias("row"))
+        return best.select("row.*", "part")
+
+    changes = updates.exceptAll(current.select(*names, "part"))
+    touched = [r["part"] for r in changes.select("part").distinct().collect()]
+    if touched:
+        here = F.col("part").isin(touched)
+        merged = newest(current.where(here).withColumn("is_new", F.lit(0)).unionByName(
+            updates.where(here).withColumn("is_new", F.lit(1))))
+        # Stored first, since the parts to be replaced are read for it.
+        (merged.checkpoint().repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part").parquet(path))
 
 
 def write_append(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
@@ -35,29 +110,20 @@ def write_append(df: DataFrame, path: str, max_records_per_file: int | None = No
     writer.parquet(path)
 
 
-def write_jdbc_append(df: DataFrame, url: str, table: str, batch_size: int = 50,
-                      properties: dict | None = None) -> None:
-    """Append ``df`` to a database table in batches of ``batch_size`` rows."""
-    (df.write.mode("append").option("batchsize", int(batch_size))
-     .jdbc(url, table, properties=properties or {}))
-
-
 def write_lookup_layout(df: DataFrame, path: str, partition_by: str = "region_id",
-                        sort_by: Sequence[str] = ("system_id", "type_id"),
-                        num_partitions: int | None = None) -> None:
+                        sort_by: Sequence[str] = ("system_id", "type_id")) -> None:
     """Store ``df`` so lookups by region, system and item read little of it.
 
     One directory per ``partition_by`` value lets a region lookup prune to its
-    directory; inside, rows are sorted by ``sort_by`` so Parquet row-group
-    statistics skip most of a region for a system or item lookup. The range
-    shuffle splits a busy region over several tasks and files instead of
-    writing it from one task.
+    directory; inside, rows are sorted by ``sort_by``, so Parquet statistics skip
+    most of a region for a system lookup, and Bloom filters on the last column most
+    of it for an item lookup. A busy region is split over several range-partitioned
+    tasks and files. Adaptive execution joins small tasks by their measured size, so
+    the number of files follows the data and not a setting.
     """
     keys = [partition_by, *sort_by]
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(parts, *keys)
-       .sortWithinPartitions(*keys)
-       .write.mode("overwrite").partitionBy(partition_by).parquet(path))
+    bloom = {f"parquet.bloom.filter.enabled#{sort_by[-1]}": "true"}
+    write_replace(df.repartitionByRange(*keys).sortWithinPartitions(*keys), path, (partition_by,), bloom)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -79,6 +79,11 @@ DIMENSIONS = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
+# The stored regions and item types, and the stored systems.
+DIMENSION = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+SYSTEMS = T.StructType([
+    T.StructField("id", T.IntegerType()), T.StructField("region_id", T.IntegerType()), T.StructField("name", T.StringType())])
+
 REGION_CATALOGUE = T.StructType([
     T.StructField("regionID", T.IntegerType()),
     T.StructField("regionName", T.StringType()),

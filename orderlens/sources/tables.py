@@ -68,10 +68,9 @@ def type_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def named_trade_group(types: DataFrame) -> DataFrame:
-    """The item-type catalogue with its trade group column, whose name ends in
-    ``GroupID`` with a prefix that differs between sources, as ``tradeGroupID``."""
-    group = next(c for c in types.columns if c.endswith("GroupID"))
-    return _conform(types.withColumnRenamed(group, "tradeGroupID"), schemas.TYPE_CATALOGUE)
+    """The item-type catalogue with its third column, whose name differs between
+    sources, as ``tradeGroupID``."""
+    return _conform(types.toDF(*["tradeGroupID" if i == 2 else c for i, c in enumerate(types.columns)]), schemas.TYPE_CATALOGUE)
 
 
 def catalogues(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -74,3 +74,9 @@ def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     named = lines.withColumn("dump_file", F.element_at(F.split("path", "/"), -1))
     taken = F.coalesce(snapshot_time("dump_file"), "landed_at")
     return named.withColumn("taken_at", taken).select(*schemas.DUMP_LINES.fieldNames())
+
+
+def read_seed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Files of seed statements -> (seed_file, line_no, line)."""
+    lines = with_line_numbers(with_rows(text_lines(spark, paths)))
+    return lines.withColumn("seed_file", F.element_at(F.split("path", "/"), -1)).select(*schemas.SEED_LINES.fieldNames())

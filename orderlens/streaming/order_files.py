@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import trim_ws
 from ..schemas import FLOAT_ORDERS, ORDER_COLUMNS, ORDER_KEY
-from ..sources.dump_files import landing_text_lines, with_line_numbers, with_rows
+from ..sources.text_files import landing_text_lines, with_line_numbers, with_rows
 from ..sources.dump_lines import classify_lines
 from . import batches
 

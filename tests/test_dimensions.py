@@ -155,6 +155,7 @@ def _catalogue_pdf(d):
     r = pd.read_parquet(f"{d}/region_catalogue.parquet")
     s = pd.read_parquet(f"{d}/system_catalogue.parquet")
     t = pd.read_parquet(f"{d}/type_catalogue.parquet")
+    t.columns = [*t.columns[:2], "tradeGroupID", *t.columns[3:]]
     new = {}
     for x in r.itertuples(index=False):
         new[("regions", x.regionID)] = (None, x.regionName)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators import dedup, load, summary
-from orderlens.sources.dump_files import read_dump_files
+from orderlens.sources.text_files import read_dump_files
 
 # A made-up dump: every row is invented to cover one rule.
 GOLDEN = """order_id,region_id,system_id,station_id,type_id,bid,price,min_volume,vol_remain,extra
