@@ -22,7 +22,7 @@ def dedup_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     The orders table is replaced as a whole on every run.
     """
     orders = dedup.dedup_orders(tables.book_orders(spark, tables_dir))
-    path = work_path(spark, "orders")
+    path = work_path(spark, "orders", unique=True)
     storage.write_replace(orders, path)
     return storage.read_stored(spark, path, schemas.ORDERS)
 
@@ -50,7 +50,7 @@ def two_sided_summary_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_summary_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute the two-sided summary and store it partitioned by region, sorted by
     system and type, replacing any previous copy; return the stored table."""
-    path = work_path(spark, "two_sided_summary")
+    path = work_path(spark, "two_sided_summary", unique=True)
     return storage.store_summary_for_lookup(two_sided_summary(spark, tables_dir), path)
 
 

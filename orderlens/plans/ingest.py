@@ -22,7 +22,8 @@ def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) ->
     spark = lines.sparkSession
     # Parsed once, reused by the quarantine, the numbering and the
     # de-duplication; spills to disk rather than failing when large.
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(lines).select("dump_file", "line_no", "skipped", "reason", *schemas.ORDER_KEY).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         orders, rejected = load.load_orders(lines, classified)
         storage.write_replace(rejected, quarantine_path)
@@ -35,12 +36,15 @@ def load_orders_to(lines: DataFrame, orders_path: str, quarantine_path: str) ->
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed dump lines -> typed, duplicate-free orders with file-order ids."""
     lines = tables.order_lines(spark, tables_dir)
-    return load_orders_to(lines, work_path(spark, "orders_from_dumps"), work_path(spark, "quarantine"))
+    base = work_path(spark, "order_load", unique=True)
+    return load_orders_to(lines, f"{base}/orders", f"{base}/quarantine")
 
 
 def quarantine_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every dump line the load rejects, with the first reason."""
-    return load.quarantine(classify_lines(tables.order_lines(spark, tables_dir)))
+    """Every dump line the load rejects, with the first reason, stored as a table."""
+    path = work_path(spark, "quarantine", unique=True)
+    storage.write_replace(load.quarantine(classify_lines(tables.order_lines(spark, tables_dir))), path)
+    return storage.read_stored(spark, path, schemas.QUARANTINE)
 
 
 def dump_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,8 +75,18 @@ def append_dump_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_dump_to_staging_at(tables.order_lines(spark, tables_dir), staging_path)
 
 
+def merge_order_state(lines: DataFrame, path: str) -> DataFrame:
+    """Merge the orders of newly landed lines into the current-orders table at ``path``.
+
+    An order is replaced only by a newer sighting, so the order in which files land does
+    not matter. Returns the whole table."""
+    newest = snapshots.newest_per_order(snapshots.sightings(lines))
+    storage.merge_rows(path, newest, schemas.ORDER_STATE, "order_id", snapshots.SIGHTING_ORDER)
+    return storage.read_stored(lines.sparkSession, path, schemas.ORDER_STATE).select(*snapshots.STATE_COLUMNS)
+
+
 def latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshots.latest_order_state(tables.order_lines(spark, tables_dir))
+    return merge_order_state(tables.order_lines(spark, tables_dir), work_path(spark, "current_orders", unique=True))
 
 
 def current_book_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ or item lookup skip row groups by their statistics.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,23 @@ def busiest_system(book: DataFrame) -> tuple[int | None, int | None]:
     return r, s
 
 
+def _files_stamp(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of the files that ``df`` reads."""
+    conf, paths = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    stamps = []
+    for name in sorted(df.inputFiles()):
+        path = paths(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return sha256("\n".join(stamps).encode()).hexdigest()
+
+
 def _stored_summary(spark: SparkSession, tables_dir: str) -> str:
-    path = work_path(spark, "lookup_summary", unique=True)
-    storage.store_summary_for_lookup(summary.book_two_sided_summary(tables.book_orders(spark, tables_dir)), path)
+    """The stored summary of the staged book, made anew only if the book's files have changed."""
+    book = tables.book_orders(spark, tables_dir)
+    path = work_path(spark, "lookup_summary", _files_stamp(spark, book))
+    if not storage.is_complete(spark, path):
+        storage.store_summary_for_lookup(summary.book_two_sided_summary(book), path)
     return path
 
 

@@ -50,6 +50,6 @@ def run_pipeline(spark: SparkSession, seed: DataFrame | None, lines: DataFrame |
 
 def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three stages over the seed and dump lines; returns the stored summary."""
-    out = work_path(spark, "run_all")
+    out = work_path(spark, "run_all", unique=True)
     run_pipeline(spark, tables.seed_lines(spark, tables_dir), tables.order_lines(spark, tables_dir), out)
     return storage.read_stored(spark, f"{out}/two_sided_summary", schemas.TWO_SIDED_SUMMARY)

@@ -21,6 +21,12 @@ def _file_system(spark: SparkSession, path: str):
     return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` and its write has ended."""
+    mark, files = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return files.exists(mark)
+
+
 def _put_in_place(spark: SparkSession, new: str, path: str) -> None:
     """Rename ``new`` to ``path``. What was there stays beside it as ``<path>.replaced-<number>``."""
     source, files = _file_system(spark, new)

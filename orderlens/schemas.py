@@ -60,6 +60,11 @@ DUMP_LINES = T.StructType([
 DUMP_FIELDS = ("order_id", "region_id", "system_id", "station_id", "type_id",
                "bid", "price", "min_volume", "vol_remain")
 
+# The current orders by order id, with the place of the line that shows them last.
+ORDER_STATE = T.StructType([
+    T.StructField("order_id", T.LongType()), *ORDERS.fields[1:], T.StructField("taken_at", T.TimestampType()),
+    T.StructField("dump_file", T.StringType()), T.StructField("line_no", T.LongType())])
+
 QUARANTINE = T.StructType([
     T.StructField("dump_file", T.StringType()),
     T.StructField("line_no", T.LongType()),

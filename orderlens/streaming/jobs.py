@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from .. import schemas
 from ..operators import load, snapshots
 from ..operators.dedup import dedup_orders
+from ..plans import storage
 from ..sources.dump_lines import classify_lines
 from . import batches
 
@@ -154,15 +155,6 @@ def file_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- the current order book ---------------------------------------------------
 
-STATE = T.StructType([
-    T.StructField("order_id", T.LongType()), T.StructField("region_id", T.IntegerType()),
-    T.StructField("system_id", T.IntegerType()), T.StructField("station_id", T.IntegerType()),
-    T.StructField("type_id", T.IntegerType()), T.StructField("bid", T.IntegerType()),
-    T.StructField("price", schemas.PRICE_TYPE), T.StructField("volume", T.IntegerType()),
-    T.StructField("taken_at", T.TimestampType()), T.StructField("dump_file", T.StringType()),
-    T.StructField("line_no", T.LongType())])
-
-
 def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                               max_files_per_trigger: int = 1, available_now: bool = True,
                               compact_every: int = COMPACT_EVERY):
@@ -183,7 +175,7 @@ def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: st
     def process(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(batch, out_dir, "order_state_changes", batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            batches.compact(batch.sparkSession, out_dir, "order_state_changes", "order_state_snapshots", STATE,
+            batches.compact(batch.sparkSession, out_dir, "order_state_changes", "order_state_snapshots", schemas.ORDER_STATE,
                             snapshots.newest_per_order, batch_id)
     return _run(rows, process, checkpoint_dir, output_mode="update", available_now=available_now)
 
@@ -191,10 +183,10 @@ def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: st
 def current_order_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current-orders table: per order id, the newest state, from the
     newest snapshot and the changes after it."""
-    current = batches.read_compacted(spark, out_dir, "order_state_changes", "order_state_snapshots", STATE,
+    current = batches.read_compacted(spark, out_dir, "order_state_changes", "order_state_snapshots", schemas.ORDER_STATE,
                                      snapshots.newest_per_order)
     if current is None:
-        return spark.createDataFrame([], STATE).select(*snapshots.STATE_COLUMNS)
+        return spark.createDataFrame([], schemas.ORDER_STATE).select(*snapshots.STATE_COLUMNS)
     return current.select(*snapshots.STATE_COLUMNS)
 
 
@@ -270,6 +262,18 @@ def stream_hourly_snapshot_lines(spark: SparkSession, landing_dir: str, out_dir:
                 checkpoint_dir, available_now=available_now)
 
 
+def close_last_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Emit the hours that are still open when the input has ended, and return every hour emitted."""
+    hours = hourly_counts(spark, out_dir)
+    closed = batches.read_batches(spark, out_dir, "closed_hours", hours.schema)
+    if closed is not None:
+        closed = closed.select(*hours.columns)
+        hours = hours.join(closed, "window_start", "left_anti").select(*hours.columns)
+    storage.write_replace(hours, batches.table_path(out_dir, "last_hours"))
+    last = storage.read_stored(spark, batches.table_path(out_dir, "last_hours"), hours.schema)
+    return last if closed is None else closed.unionByName(last)
+
+
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All hours with kept files (closed or still open), with their counts."""
     parts = batches.read_batches(spark, out_dir, "hour_parts", HOUR_PARTS)
