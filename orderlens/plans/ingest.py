@@ -89,6 +89,27 @@ def latest_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_order_state(tables.order_lines(spark, tables_dir), work_path(spark, "current_orders", unique=True))
 
 
+def update_order_history(lines: DataFrame, base: str) -> DataFrame:
+    """Bring the order history below ``base`` up to date with newly landed lines.
+
+    The sightings are kept beside the history. A late file's sightings are merged into
+    them, and the versions of the parts they fall in are made anew, so the history does
+    not depend on the order in which files land.
+    """
+    spark = lines.sparkSession
+    touched = storage.merge_rows(f"{base}/sightings", snapshots.sightings(lines), schemas.ORDER_STATE,
+                                 ("order_id", "taken_at"), ("dump_file", "line_no"))
+    if touched:
+        kept = storage.read_parts(spark, f"{base}/sightings", schemas.ORDER_STATE, touched)
+        storage.write_parts(storage.with_part(snapshots.order_versions(kept), "order_id"), f"{base}/history")
+    return storage.read_parts(spark, f"{base}/history", schemas.ORDER_HISTORY).drop("part")
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's history as dated versions."""
+    return update_order_history(tables.order_lines(spark, tables_dir), work_path(spark, "order_history", unique=True))
+
+
 def current_book_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.current_book_summary(tables.order_lines(spark, tables_dir))
 

@@ -64,44 +64,52 @@ def write_text_file(lines: DataFrame, path: str, column: str, order_by: Sequence
     files.delete(written, True)
 
 
-def _with_part(df: DataFrame, key: str) -> DataFrame:
+def with_part(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(MERGE_PARTS)).cast("int"))
 
 
 def write_for_merging(df: DataFrame, path: str, key: str) -> None:
     """Replace the table at ``path`` by one that :func:`merge_rows` can merge rows into."""
-    write_replace(_with_part(df, key).repartition("part"), path, ("part",))
+    write_replace(with_part(df, key).repartition("part"), path, ("part",))
 
 
-def merge_rows(path: str, updates: DataFrame, schema: T.StructType, key: str, order_by: Sequence[str] = ()) -> None:
+def merge_rows(path: str, updates: DataFrame, schema: T.StructType, key: str | Sequence[str],
+               order_by: Sequence[str] = ()) -> list[int]:
     """Merge ``updates`` into the table at ``path`` by ``key``: new keys are added, known ones updated.
 
     With ``order_by`` a row is only replaced by one that comes later in that order.
-    The table is kept in parts by the key's hash. Only parts with a change are written,
-    so merging the same rows twice changes nothing. The table is created if there is none.
+    The table is kept in parts by the hash of the key's first column. Only parts with a
+    change are written, so merging the same rows twice changes nothing. The table is
+    created if there is none. Returns the numbers of the parts with new rows.
     """
     spark, names = updates.sparkSession, schema.fieldNames()
+    keys = [key] if isinstance(key, str) else list(key)
     ensure_checkpoint_dir(spark)
-    updates = _with_part(updates.select(*names), key).checkpoint()
-    folder, files = _file_system(spark, path)
-    stored_schema = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
-    current = (spark.read.schema(stored_schema).parquet(path) if files.exists(folder)
-               else spark.createDataFrame([], stored_schema))
-    rank = F.struct(*order_by, "is_new") if order_by else F.struct("is_new")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("part", key).agg(F.max_by(F.struct(*names), rank).alias("row"))
-        return best.select("row.*", "part")
-
-    changes = updates.exceptAll(current.select(*names, "part"))
-    touched = [r["part"] for r in changes.select("part").distinct().collect()]
+    updates = with_part(updates.select(*names), keys[0]).checkpoint()
+    current = read_parts(spark, path, schema)
+    rank = F.struct(*order_by, "is_new")
+    touched = [r["part"] for r in updates.exceptAll(current).select("part").distinct().collect()]
     if touched:
         here = F.col("part").isin(touched)
-        merged = newest(current.where(here).withColumn("is_new", F.lit(0)).unionByName(
-            updates.where(here).withColumn("is_new", F.lit(1))))
+        both = current.where(here).withColumn("is_new", F.lit(0)).unionByName(updates.where(here).withColumn("is_new", F.lit(1)))
+        merged = both.groupBy("part", *keys).agg(F.max_by(F.struct(*names), rank).alias("row")).select("row.*", "part")
         # Stored first, since the parts to be replaced are read for it.
-        (merged.checkpoint().repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(path))
+        write_parts(merged.checkpoint(), path)
+    return touched
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, numbers: Sequence[int] | None = None) -> DataFrame:
+    """The rows of a table that is kept in parts, with their ``part``."""
+    folder, files = _file_system(spark, path)
+    full = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+    rows = spark.read.schema(full).parquet(path) if files.exists(folder) else spark.createDataFrame([], full)
+    return rows if numbers is None else rows.where(F.col("part").isin(list(numbers)))
+
+
+def write_parts(rows: DataFrame, path: str) -> None:
+    """Replace the parts of the table at ``path`` that ``rows`` belong to; the others stay as they are."""
+    (rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(path))
 
 
 def write_append(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:

@@ -65,6 +65,11 @@ ORDER_STATE = T.StructType([
     T.StructField("order_id", T.LongType()), *ORDERS.fields[1:], T.StructField("taken_at", T.TimestampType()),
     T.StructField("dump_file", T.StringType()), T.StructField("line_no", T.LongType())])
 
+# Orders as dated versions.
+ORDER_HISTORY = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("version", T.LongType()), *ORDERS.fields[1:],
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType())])
+
 QUARANTINE = T.StructType([
     T.StructField("dump_file", T.StringType()),
     T.StructField("line_no", T.LongType()),

@@ -98,7 +98,7 @@ def classify(lines: pd.DataFrame) -> pd.DataFrame:
     out = []
     for r in lines.itertuples(index=False):
         rec = {"dump_file": r.dump_file, "line_no": int(r.line_no), "taken_at": r.taken_at,
-               "landed_at": r.landed_at}
+               "landed_at": r.landed_at, "line": r.line}
         skipped = r.line_no == 1 or r.line.strip() == ""
         rec["skipped"] = skipped
         fields = split_csv(r.line)
