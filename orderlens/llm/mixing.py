@@ -2,8 +2,10 @@
 
 Each source gets a target number of words, its repetition rate is that target
 over its size, and every document is taken ``floor(rate)`` times plus once more
-with a probability equal to the fraction. The extra copy is decided by a hash
-of the document's id, so a rerun takes the same documents.
+with a probability equal to the fraction. The extra copy is decided by a draw, a hash
+of the document's id, so a rerun takes the same documents. The draws that win are those
+up to the one at which the source's words reach its target, so a source misses its
+target by half a document at most, however few documents it has.
 
 Nulls: a null source is a source of its own, a null text has no words, and a
 null id is hashed like any other value. A source without words is not taken.
@@ -19,6 +21,8 @@ from .tables import broadcast_within, corpus_table, free_name, stored, word_coun
 MAX_RATE = 3
 WEIGHTS = (1, 2, 3)
 BROADCAST_SOURCES = 200_000
+#: Ranges of draws whose words are summed before documents are put in order.
+RANGES = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:
@@ -47,18 +51,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rat
                          F.least(F.col("source_size") * F.lit(float(max_rate)), level * F.col("weight")).alias("target"))
 
 
+def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
+    """The targets with ``last_draw``: the documents with a draw up to it get one more copy.
+
+    In order of their draws, documents are taken until their words make up what whole
+    copies leave open. The sums are formed per source and range of draws first, so only
+    the documents of one range per source are put in order.
+    """
+    from_key = targets.select(F.col("source").alias("of"), "source_size", "target")
+    own = lambda df: F.col("of").eqNullSafe(df["source"])
+    ranges = measured.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    needed = F.col("target") - F.floor(F.try_divide("target", "source_size")) * F.col("source_size")
+    earlier = lambda *order: Window.partitionBy("source").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    crossed = (ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier("range")), F.lit(0)))
+               .join(F.broadcast(from_key), own(ranges)).withColumn("needed", needed)
+               .where((F.col("before") <= F.col("needed")) & (F.col("needed") < F.col("before") + F.col("words")))
+               .select("of", F.col("range").alias("at"), (F.col("needed") - F.col("before")).alias("open")))
+    close = measured.join(F.broadcast(crossed), own(measured) & (F.col("range") == F.col("at")))
+    taken = (close.withColumn("before", F.coalesce(F.sum("size").over(earlier("draw", "size")), F.lit(0)))
+             .withColumn("is_taken", F.col("before") + F.col("size") / 2 <= F.col("open")))
+    last = taken.groupBy("of", "at").agg(F.max(F.when(F.col("is_taken"), F.col("draw"))).alias("draw")).select(
+        "of", F.coalesce("draw", F.col("at") / RANGES - 1e-18).alias("last_draw"))
+    return targets.join(F.broadcast(last), own(targets), "left").drop("of")
+
+
 def with_copies(docs: DataFrame, id_col: str = "doc_id", seed: int = 17) -> DataFrame:
     """Each document with a ``_mix`` struct: size, source_size, target, copies."""
     mix = free_name(docs, "_mix")
     key = free_name(docs, "_source_key")
     size = word_count(F.col("text"))
-    targets = stored(source_targets(docs.select("source", size.alias("size"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / float(2**53)
+    measured = stored(docs.select("source", size.alias("size"), draw.alias("draw"), F.floor(draw * RANGES).alias("range")))
+    targets = stored(_last_draws(measured, stored(source_targets(measured))))
     targets = broadcast_within(targets, BROADCAST_SOURCES).select(
-        F.col("source").alias(key), F.struct("source_size", "target").alias(mix))
+        F.col("source").alias(key), F.struct("source_size", "target", "last_draw").alias(mix))
     joined = docs.join(targets, F.col("source").eqNullSafe(F.col(key)), "left").drop(key)
-    rate = F.coalesce(F.try_divide(F.col(f"{mix}.target"), F.col(f"{mix}.source_size")), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / float(2**53)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    whole = F.floor(F.coalesce(F.try_divide(F.col(f"{mix}.target"), F.col(f"{mix}.source_size")), F.lit(0.0)))
+    copies = (whole + F.coalesce(draw <= F.col(f"{mix}.last_draw"), F.lit(False)).cast("int")).cast("int")
     return joined.withColumn(mix, F.struct(
         size.alias("size"), F.col(f"{mix}.source_size"), F.col(f"{mix}.target"), copies.alias("copies")))
 

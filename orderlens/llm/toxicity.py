@@ -10,7 +10,8 @@ through a logistic fit, its score.
 The chain restarts every ``PIECE`` words, so all pieces of a batch are computed
 together; whole texts are tagged. A null or empty text gets the score of a text
 without words. Labels are read only for the training sample, which is bounded by
-``sample_docs`` and ``sample_chars``.
+``sample_docs``, ``sample_chars`` and ``sample_total``. Empty tables, or labels of one
+kind only, give every text the same score.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import corpus_table, free_name, stored
+from .tables import corpus_table, stored
 
 SAMPLE_DOCS = 4_000
 SAMPLE_CHARS = 20_000
+SAMPLE_TOTAL = 8_000_000
 PIECE = 64
 TOXIC = 0.5
 
@@ -129,7 +131,13 @@ def _toxic_words(table: np.ndarray, docs: list[np.ndarray], labels: np.ndarray)
 
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.5) -> Tagger:
-    """Fit the field to the words of labelled texts, then the score to its marginals."""
+    """Fit the field to the words of labelled texts, then the score to its marginals.
+
+    Without texts of both labels there is nothing to learn; then all texts get the same score.
+    """
+    if len(set(labels)) < 2:
+        share = (labels.sum() + 0.01) / (len(labels) + 1)
+        return Tagger(np.zeros(_FEATURES + 1, np.float32), -4.0, np.zeros((2, 2)), np.array([np.log(share / (1 - share)), 0, 0]))
     vocabulary: dict[str, int] = {}
     docs = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t.split()], dtype=int) for t in texts]
     width = 1 + len(_BEGINNINGS) + len(_ENDINGS)
@@ -209,18 +217,21 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict]:
     return spans
 
 
+def _scored(tagger: Tagger, texts: pd.Series, cache: dict[str, float]) -> Iterator[tuple[float, np.ndarray]]:
+    """Each text's score and word probabilities."""
+    split = [" ".join(re.split(r"[\x1c-\x1f]", t)) if t else "" for t in texts]
+    for probability in _tag(tagger, split, cache):
+        linear = float(np.dot(tagger.document, _document_features(probability)))
+        yield 1 / (1 + np.exp(-np.clip(linear, -30, 30))), probability
+
+
 def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """(doc_id, text) -> doc_id, score, spans: every text's toxicity from 0 to 1 and its toxic spans."""
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict[str, float] = {}
         for batch in batches:
-            texts = [" ".join(re.split(r"[\x1c-\x1f]", t)) if t else "" for t in batch["text"]]
-            scores, spans = [], []
-            for text, probability in zip(texts, _tag(tagger, texts, cache)):
-                linear = float(np.dot(tagger.document, _document_features(probability)))
-                scores.append(1 / (1 + np.exp(-np.clip(linear, -30, 30))))
-                spans.append(_spans(text, probability >= TOXIC))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
+            scored = [(s, _spans(text or "", p >= TOXIC)) for text, (s, p) in zip(batch["text"], _scored(tagger, batch["text"], cache))]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "spans": [spans for _, spans in scored]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
@@ -232,25 +243,33 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train_on(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> Tagger:
+def train_on(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS,
+             sample_total: int = SAMPLE_TOTAL) -> Tagger:
     """Train on at most ``sample_docs`` labelled documents, half of them toxic if there are so
-    many, none longer than ``sample_chars`` characters and none held out."""
+    many, none longer than ``sample_chars`` characters, all together no longer than
+    ``sample_total``, and none held out."""
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     short = docs.where(F.length("text").between(1, sample_chars))
-    candidates = stored(short.select("doc_id").join(usable, "doc_id"))
+    candidates = stored(short.select("doc_id", F.length("text").alias("n_chars")).join(usable, "doc_id"))
     drawn = F.xxhash64("doc_id", F.lit(5))
-    sample = reduce(DataFrame.unionByName, [
+    halves = reduce(DataFrame.unionByName, [
         candidates.where(F.col("toxic") == label).orderBy(drawn, "doc_id").limit(sample_docs // 2) for label in (0, 1)])
+    so_far = F.sum("n_chars").over(Window.partitionBy("toxic").orderBy(drawn, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    sample = halves.withColumn("so_far", so_far).where(F.col("so_far") <= sample_total // 2).select("doc_id", "toxic")
     rows = short.select("doc_id", "text").join(F.broadcast(stored(sample)), "doc_id").orderBy("doc_id").collect()
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=float))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``TOXIC``, with their own columns."""
-    key = free_name(docs, "_toxic")
-    scores = score_documents(docs, train_on(docs, labels))
-    toxic = scores.where(F.col("score") >= TOXIC).select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col(key)), "left_anti")
+    """The documents that score below ``TOXIC``, with their own columns. Each row is judged by its own text."""
+    tagger = train_on(docs, labels)
+
+    def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cache: dict[str, float] = {}
+        for texts in parts:
+            yield pd.Series([score for score, _ in _scored(tagger, texts, cache)], dtype="float64")
+
+    return docs.where(F.pandas_udf(scores, "double")("text") < TOXIC)
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,22 @@ def test_token_counts_match_the_vocabularys_library():
         assert counter.count_text(text) == expected == token_counts.count_tokens(counter, text, draw.randint(1, 6)), text
 
 
+def test_sources_come_near_their_targets(spark, sf001):
+    rows = mixing.mixing_report(spark, sf001).groupBy("source_size", "target").agg(
+        F.sum("taken").alias("taken"), F.max("size").alias("largest")).collect()
+    assert all(abs(r.taken - r.target) <= r.largest for r in rows) and len(rows) > 5
+
+
+def test_toxicity_without_anything_to_learn(spark):
+    docs = documents(spark, ["some text", None, ""])
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    for labels in (none, spark.createDataFrame([(1, 0), (2, 0)], none.schema)):
+        scores = toxicity.score_documents(docs, toxicity.train_on(docs, labels)).collect()
+        assert len({r.score for r in scores}) == 1 and len(scores) == 3
+        assert toxicity.without_toxic(docs, labels).count() == 3
+    assert toxicity.without_toxic(docs.limit(0), none).count() == 0
+
+
 def test_toxic_documents_and_spans(spark):
     draw, texts, labels = random.Random(4), [], []
     for i in range(400):
