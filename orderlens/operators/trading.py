@@ -90,7 +90,7 @@ def orders_with_range(lines: DataFrame) -> DataFrame:
 
 
 def reachable_systems(gates: DataFrame, starts: DataFrame) -> DataFrame:
-    """(system_id, region_id, jumps) -> system_id, region_id, reached, distance: the systems within that many jumps.
+    """(system_id, region_id, jumps, wanted) -> system_id, region_id, reached, distance: the wanted systems within that many jumps.
 
     The gates are a map of fixed size, a few ten thousand rows, which every task holds;
     the search from each start is the work of one row.
@@ -104,13 +104,14 @@ def reachable_systems(gates: DataFrame, starts: DataFrame) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for system, region, jumps in zip(batch["system_id"], batch["region_id"], batch["jumps"]):
-                seen, edge, distance = {system}, {system}, 0
-                while edge:
-                    found += [(system, region, other, distance) for other in edge]
-                    distance += 1
-                    edge = set().union(*(joined.get(s, ()) for s in edge)) - seen if distance <= jumps else set()
+            for system, region, jumps, wanted in zip(*(batch[c] for c in ("system_id", "region_id", "jumps", "wanted"))):
+                seen, edge, distance, left = {system}, {system}, 0, set(wanted)
+                while edge and left and distance <= jumps:
+                    found += [(system, region, other, distance) for other in edge & left]
+                    left -= edge
+                    edge = set().union(*(joined.get(s, ()) for s in edge)) - seen
                     seen |= edge
+                    distance += 1
             yield pd.DataFrame(found, columns=["system_id", "region_id", "reached", "distance"])
 
     return starts.mapInPandas(search, "system_id int, region_id int, reached int, distance int")
@@ -134,10 +135,12 @@ def instant_sale_prices(lines: DataFrame, gates: DataFrame) -> DataFrame:
     jumps = F.when(F.col("range").rlike("^[0-9]+$"), F.least(F.col("range").try_cast("decimal(38,0)"), F.lit(1_000_000)).cast("int"))
     in_system = (buys.withColumn("jumps", F.when(F.col("range") == "solarsystem", 0).otherwise(jumps)).where(F.col("jumps").isNotNull())
                  .groupBy(*goods, "system_id", "jumps").agg(best))
-    reach = reachable_systems(gates, in_system.groupBy("system_id", "region_id").agg(F.max("jumps").alias("jumps")))
+    sells = book.where(F.col("bid") == SELL).select("order_id", *goods, "system_id", "station_id", F.col("price").alias("ask"))
+    wanted = sells.groupBy("region_id").agg(F.collect_set("system_id").alias("wanted"))
+    starts = in_system.groupBy("system_id", "region_id").agg(F.max("jumps").alias("jumps"))
+    reach = reachable_systems(gates, starts.join(wanted, "region_id").repartition("system_id"))
     near = (in_system.join(reach, ["system_id", "region_id"]).where(F.col("distance") <= F.col("jumps"))
             .select(*goods, F.col("reached").alias("system_id"), "best"))
-    sells = book.where(F.col("bid") == SELL).select("order_id", *goods, "system_id", "station_id", F.col("price").alias("ask"))
     offers = (sells.join(merged(buys.where(F.col("range") == "region").groupBy(*goods).agg(best)), goods, "left")
               .join(merged(buys.where(F.col("range") == "station").groupBy(*goods, "station_id").agg(best), "station_id"), [*goods, "station_id"], "left")
               .join(merged(near, "system_id"), [*goods, "system_id"], "left"))

@@ -84,9 +84,10 @@ def test_instant_sale_prices(spark, book):
             far[start], queue = {start: 0}, deque([start])
             while queue:
                 here = queue.popleft()
-                for other in gates[here] - far[start].keys():
-                    far[start][other] = far[start][here] + 1
-                    queue.append(other)
+                for other in gates[here]:
+                    if other not in far[start]:
+                        far[start][other] = far[start][here] + 1
+                        queue.append(other)
         return far[start]
 
     buyers = defaultdict(list)
