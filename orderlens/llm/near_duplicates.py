@@ -101,6 +101,18 @@ def _candidates(classes: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre").alias("centre"), F.greatest("doc_id", "centre").alias("doc_id")).distinct())
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that the first comparison need not have settled, equal buckets once.
+
+    Of two members one is the other's centre, so they have been compared. Buckets with
+    the same members, told by two hashes over all of them, need the same comparisons.
+    """
+    buckets = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"sum{k}") for k in (2, 3)])
+    wanted = buckets.where(F.col("n") > 2).groupBy("n", "sum2", "sum3").agg(F.min("bucket").alias("bucket"))
+    return members.join(wanted.select("bucket"), "bucket")
+
+
 def _open_buckets(members: DataFrame, components: DataFrame, centres: int) -> DataFrame:
     """The members of buckets that span several components, with their component.
 
@@ -173,7 +185,7 @@ def _further_links(members: DataFrame, docs: DataFrame) -> DataFrame:
 def _components(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, buckets) and the texts -> (node, component)."""
     components = stored(connected_components(stored(_confirmed_links(_candidates(firsts), docs))))
-    members, centres = firsts.select("doc_id", F.explode("buckets").alias("bucket")), CENTRES
+    members, centres = stored(_unsettled(firsts.select("doc_id", F.explode("buckets").alias("bucket")))), CENTRES
     while True:
         centres *= MORE_CENTRES
         members = stored(_open_buckets(members, components, centres))
