@@ -5,7 +5,8 @@ the bins of the document's signature with the least value that falls into each;
 an empty bin copies a full one, chosen by a fixed sequence of hashes that is the
 same for all documents. Groups of four bins are hashed to buckets. Within a
 bucket, documents are first paired with a few centres only, so near copies in a
-large bucket are found in about as many comparisons as it has documents.
+large bucket are found in about as many comparisons as it has documents. A text is
+read once for all of its buckets, together with documents that share most of them.
 Candidates are confirmed on the full shingle sets, and confirmed links are joined
 to components. Buckets that still span several components are compared again with
 more centres, until any two documents of a bucket are in one component or have
@@ -42,10 +43,10 @@ ROWS_PER_BAND = 4
 CENTRES = 4
 #: Times as many centres in each further comparison of a bucket.
 MORE_CENTRES = 8
-#: Candidates of one centre that are compared in one run of rows.
-CENTRE_RUN = 500
-#: Centres of one bucket that are held in memory together.
-CENTRES_HELD = 64
+#: Documents that are compared in one run of rows.
+RUN_ROWS = 500
+#: Shingles of centres that are held in memory together.
+SHINGLES_HELD = 1_000_000
 
 _EMPTY = np.uint64(2**64 - 1)
 _DONORS = np.random.default_rng(7).integers(0, BINS, (64 * BINS, BINS))
@@ -88,29 +89,17 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "buckets": [band_hashes(s) if len(s) else None for s in sets]})
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """(doc_id, buckets) -> distinct (centre, doc_id) pairs to compare."""
-    members = classes.select("doc_id", F.explode("buckets").alias("bucket"))
-    orders = [F.xxhash64("doc_id", F.lit(k)) if k else F.col("doc_id") for k in range(CENTRES)]
-    centres = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.min(F.struct(o.alias("place"), "doc_id"))["doc_id"] for o in orders]).alias("centres"))
-    centres = centres.where(F.col("n") > 1).select("bucket", F.array_distinct("centres").alias("centres"))
-    return (members.join(centres, "bucket").select("doc_id", F.explode("centres").alias("centre"))
-            .where(F.col("doc_id") != F.col("centre"))
-            .select(F.least("doc_id", "centre").alias("centre"), F.greatest("doc_id", "centre").alias("doc_id")).distinct())
-
+def _shared_buckets(firsts: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, buckets) -> bucket, n, centres: buckets of several documents, equal ones once.
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that the first comparison need not have settled, equal buckets once.
-
-    Of two members one is the other's centre, so they have been compared. Buckets with
-    the same members, told by two hashes over all of them, need the same comparisons.
+    Buckets with the same members, told by two hashes over all of them, need the same comparisons.
     """
-    buckets = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"sum{k}") for k in (2, 3)])
-    wanted = buckets.where(F.col("n") > 2).groupBy("n", "sum2", "sum3").agg(F.min("bucket").alias("bucket"))
-    return members.join(wanted.select("bucket"), "bucket")
+    orders = [F.xxhash64("doc_id", F.lit(k)) if k else F.col("doc_id") for k in range(CENTRES)]
+    buckets = firsts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"sum{k}") for k in (CENTRES, CENTRES + 1)],
+        F.array(*[F.min(F.struct(o.alias("place"), "doc_id", "n_shingles")) for o in orders]).alias("centres"))
+    return (buckets.where(F.col("n") > 1).groupBy("n", f"sum{CENTRES}", f"sum{CENTRES + 1}")
+            .agg(F.min(F.struct("bucket", "centres")).alias("one")).select("one.bucket", "n", "one.centres"))
 
 
 def _open_buckets(members: DataFrame, components: DataFrame, centres: int) -> DataFrame:
@@ -121,16 +110,15 @@ def _open_buckets(members: DataFrame, components: DataFrame, centres: int) -> Da
     of two documents in different components, one is outside the largest.
     """
     labelled = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+                .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
     buckets = (labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("bucket").agg(F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("outside"),
                                       F.max(F.struct("n", "component"))["component"].alias("largest"))
                .where(F.col("outside") > 0)
                .selectExpr("bucket", "n", "outside", "largest", f"int(ceil(log2(greatest(outside / {centres}, 1)))) AS bits"))
     return labelled.join(buckets, "bucket").selectExpr(
-        "bucket", "doc_id", "component", "bits = 0 AS complete",
-        "component != largest AND xxhash64(doc_id) & (shiftleft(1L, bits) - 1) = 0 AS is_centre",
-        f"int(ceil(n / {CENTRE_RUN})) AS runs", f"int(ceil(outside / shiftleft(1L, bits) / {CENTRES_HELD})) AS parts")
+        "bucket", "doc_id", "n_shingles", "component", "bits = 0 AS complete",
+        "component != largest AND xxhash64(doc_id) & (shiftleft(1L, bits) - 1) = 0 AS is_centre")
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,7 +127,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         links = []
         for key, is_member, doc, component, words in zip(
-                zip(batch["bucket"], batch["part"], batch["run"]), batch["is_member"], batch["doc_id"],
+                zip(batch["home"], batch["run"], batch["part"]), batch["is_member"], batch["doc_id"],
                 batch["component"], word_hashes(batch["text"].tolist())):
             shingles = shingle_set(words)
             if key != run:
@@ -164,75 +152,59 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _further_links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """(a, b): similar documents of a bucket in different components, one a marked centre.
+def _links(members: DataFrame, centres: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b): similar documents in different components, b in a bucket of which a is a centre.
 
-    A bucket's centres and members are dealt into parts and runs, and every part
-    meets every run, so a large bucket is the work of many tasks.
+    ``members`` and ``centres`` hold bucket, doc_id, n_shingles and component. Documents that know the
+    same least centre share most of their buckets, so they are compared together: each
+    text is read once for all its buckets, beside the centres of all of them. Many
+    documents are dealt into runs and many centres into parts, and every part meets
+    every document of its run, so a large group is the work of many tasks.
     """
+    least = centres.groupBy("bucket").agg(F.min("doc_id").alias("home"))
+    homes = stored(members.join(least, "bucket").groupBy("doc_id", "component")
+                   .agg(F.min("home").alias("home"), F.collect_set("bucket").alias("buckets")))
+    # One step on, to the home of the home, brings overlapping groups together.
+    further = homes.select(F.col("doc_id").alias("home"), F.col("home").alias("next"))
+    homes = stored(homes.join(further, "home", "left").withColumn("home", F.coalesce("next", "home")).drop("next"))
+    runs = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / RUN_ROWS).alias("runs"))
     dealt = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["bucket", "part", "run", "is_member", "doc_id", "component"]
-    centres = members.where("is_centre").withColumn("is_member", F.lit(0)).withColumn("part", dealt("parts"))
-    others = members.withColumn("is_member", F.lit(1)).withColumn("run", dealt("runs"))
-    wanted = (centres.withColumn("run", every("runs")).select(columns)
-              .unionByName(others.withColumn("part", every("parts")).select(columns)))
-    return (wanted.hint("merge").join(docs, "doc_id").select(*columns, "text")
-            .repartition("bucket", "part", "run").sortWithinPartitions("bucket", "part", "run", "is_member")
+    others = stored(homes.join(runs, "home").select("home", dealt("runs").alias("run"), "doc_id", "component", "buckets"))
+    wanted = others.select("home", "run", F.explode("buckets").alias("bucket")).distinct()
+    beside = stored(wanted.join(centres, "bucket").select("home", "run", "doc_id", "n_shingles", "component").distinct())
+    parts = beside.groupBy("home", "run").agg(F.ceil(F.sum("n_shingles") / SHINGLES_HELD).cast("int").alias("parts"))
+    columns = ["home", "run", "part", "is_member", "doc_id", "component"]
+    rows = (beside.join(parts, ["home", "run"]).withColumn("part", dealt("parts")).withColumn("is_member", F.lit(0)).select(columns)
+            .unionByName(others.join(parts, ["home", "run"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                         .withColumn("is_member", F.lit(1)).select(columns)))
+    # Both sides are shuffled however few the rows are: they grow with the corpus.
+    return (rows.hint("merge").join(docs, "doc_id").select(*columns, "text")
+            .repartition("home", "run", "part").sortWithinPartitions("home", "run", "part", "is_member")
             .mapInPandas(_compare, "a long, b long"))
 
 
 def _components(firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc_id, buckets) and the texts -> (node, component)."""
-    components = stored(connected_components(stored(_confirmed_links(_candidates(firsts), docs))))
-    members, centres = stored(_unsettled(firsts.select("doc_id", F.explode("buckets").alias("bucket")))), CENTRES
+    """(doc_id, n_shingles, buckets) and the texts -> (node, component)."""
+    buckets = stored(_shared_buckets(firsts))
+    members = stored(firsts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+                     .join(buckets.select("bucket", "n"), "bucket"))
+    alone = lambda rows: rows.select("bucket", "doc_id", "n_shingles", F.col("doc_id").alias("component"))
+    first_centres = buckets.select("bucket", F.explode("centres").alias("centre")).select("bucket", "centre.*")
+    components = stored(connected_components(stored(_links(alone(members), alone(first_centres), docs))))
+    # Of two members one is the other's centre, so they have been compared.
+    members, centres = members.where(F.col("n") > 2).drop("n"), CENTRES
     while True:
         centres *= MORE_CENTRES
         members = stored(_open_buckets(members, components, centres))
-        links = stored(_further_links(members, docs))
+        links = stored(_links(members, members.where("is_centre"), docs))
         if not links.isEmpty():
             known = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
             components = stored(connected_components(known.unionByName(links)))
-        members = members.where(~F.col("complete")).select("doc_id", "bucket")
+        members = members.where(~F.col("complete")).select("bucket", "doc_id", "n_shingles")
         if members.isEmpty():
             return components
 
 
-def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each run's documents with the centre's text, which comes first in the run."""
-    run, centre = None, None
-    for batch in batches:
-        links = []
-        for key, doc, words in zip(zip(batch["centre"], batch["run"]), batch["doc_id"],
-                                   word_hashes(batch["text"].tolist())):
-            shingles = shingle_set(words)
-            if key != run:
-                run, centre = key, shingles
-                continue
-            shared = len(np.intersect1d(centre, shingles, assume_unique=True))
-            if 100 * shared >= SIMILARITY_PERCENT * (len(centre) + len(shingles) - shared):
-                links.append((key[0], doc))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def _confirmed_links(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The candidates whose full shingle sets are similar enough: (a, b).
-
-    A centre with many candidates is compared in several runs, each with its own
-    copy of the centre's text, so no centre is the work of one task. Texts arrive
-    in order of centre and run, and only the current centre is held in memory.
-    """
-    per_centre = candidates.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / CENTRE_RUN).alias("runs"))
-    dealt = stored(candidates.join(per_centre, "centre").select(
-        "centre", F.pmod(F.xxhash64("doc_id"), F.col("runs")).cast("int").alias("run"), "doc_id"))
-    heads = dealt.select("centre", "run", F.col("centre").alias("doc_id")).distinct()
-    wanted = heads.withColumn("is_member", F.lit(0)).unionByName(dealt.withColumn("is_member", F.lit(1)))
-    # Both sides are shuffled however few the candidates are: they grow with the corpus.
-    texts = wanted.hint("merge").join(docs, "doc_id").select("centre", "run", "is_member", "doc_id", "text")
-    return (texts.repartition("centre", "run").sortWithinPartitions("centre", "run", "is_member")
-            .mapInPandas(_confirm, "a long, b long"))
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, text) -> doc_id, n_shingles, component_id, kept.
 
@@ -245,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = filled.groupBy("content").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
     classes = stored(classes)
     firsts = filled.join(classes.select(F.col("class_id").alias("doc_id"), "content"), ["doc_id", "content"])
-    components = _components(firsts.select("doc_id", "buckets"), docs)
+    components = _components(firsts.select("doc_id", "n_shingles", "buckets"), docs)
     grouped = (classes.join(components, F.col("class_id") == F.col("node"), "left")
                .where((F.col("n") > 1) | F.col("component").isNotNull())
                .select("content", F.coalesce("component", "class_id").alias("group_id")))

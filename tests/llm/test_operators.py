@@ -112,7 +112,7 @@ def test_near_duplicates_match_brute_force(spark):
 def test_near_duplicates_are_found_among_unlike_documents_of_one_bucket(spark):
     texts = [" ".join(prose(i % 300, 60) + ["end"] * (i // 300)) for i in range(600)]
     docs = documents(spark, texts).select("doc_id", "text")
-    one_bucket = docs.select("doc_id", F.array(F.lit(1).cast("long")).alias("buckets"))
+    one_bucket = docs.select("doc_id", F.lit(60).cast("long").alias("n_shingles"), F.array(F.lit(1).cast("long")).alias("buckets"))
     got = {r.node: r.component for r in near_duplicates._components(one_bucket, docs).collect()}
     assert got == {i: i % 300 for i in range(600)}
 
