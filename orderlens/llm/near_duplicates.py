@@ -122,7 +122,11 @@ def _open_buckets(members: DataFrame, components: DataFrame, centres: int) -> Da
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each run's documents with all its centres, which come first in the run."""
+    """Compare each run's documents with all its centres, which come first in the run.
+
+    A link is left out if earlier links of the run already join its two documents, so a
+    group of near copies has about as many links as documents.
+    """
     run, centres, keys = None, [], None
     for batch in batches:
         links = []
@@ -143,12 +147,19 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys = np.concatenate([c[2] for c in centres])
                 order = np.argsort(keys)
                 keys, owners = keys[order], np.repeat(np.arange(len(centres)), sizes)[order]
+                joined = np.unique(components, return_inverse=True)[1]
             first, last = np.searchsorted(keys, shingles), np.searchsorted(keys, shingles, "right")
             n = last - first
             held = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             shared = np.bincount(owners[held], minlength=len(centres))
             similar = 100 * shared >= SIMILARITY_PERCENT * (sizes + len(shingles) - shared)
-            links += [(c, doc) for c in ids[similar & (components != component)]]
+            own = np.unique(joined[components == component])
+            near = np.flatnonzero(similar & ~np.isin(joined, own))
+            sets, firsts = np.unique(joined[near], return_index=True)
+            links += [(c, doc) for c in ids[near[firsts]]]
+            linked = np.concatenate((own, sets, joined[similar]))
+            if len(linked):
+                joined[np.isin(joined, linked)] = linked.min()
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
