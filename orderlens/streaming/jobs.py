@@ -25,8 +25,12 @@ from . import batches
 
 HOUR_SECONDS = 3600
 
+#: Landed files that one batch takes. A batch has a fixed cost of some seconds, so
+#: a job that took one file at a time would fall behind many small files.
+BATCH_FILES = 1000
 
-def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = BATCH_FILES) -> DataFrame:
     """Stream of dump-line rows from files landing in ``landing_dir`` (explicit schema)."""
     return (spark.readStream.schema(schemas.DUMP_LINES)
             .option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -211,14 +215,14 @@ def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, in
             F.count_if(~F.col("skipped") & F.col("reason").isNull()).alias("accepted"))
         # Only files that landed strictly earlier can make a file late. Those of
         # earlier batches can share the instant of this batch's first files.
-        first = files.agg(F.min("landed_at")).collect()[0][0]
+        first = batch.agg(F.min("landed_at")).collect()[0][0]
         prev = before_first = None
         if done is not None:
             prev, before_first = done.agg(F.max("max_taken"), F.max(F.when(
                 F.col("landed_at") < F.lit(first).cast("timestamp"), F.col("max_taken")))).collect()[0]
         prev_col = F.when(F.col("landed_at") > F.lit(first).cast("timestamp"), F.lit(prev).cast("timestamp")
                           ).otherwise(F.lit(before_first).cast("timestamp"))
-        # Files of one batch are few, so this window has a handful of rows.
+        # One row per file, so this window has at most as many rows as a batch has files.
         earlier = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(prev_col, F.max("taken_at").over(earlier))
         judged = files.withColumn("_seen", seen).withColumn(
@@ -254,12 +258,13 @@ def hourly_batch(out_dir: str, lateness_seconds: int) -> Callable[[DataFrame, in
 
 
 def stream_hourly_snapshot_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                 lateness_hours: int = 24, available_now: bool = True):
+                                 lateness_hours: int = 24, available_now: bool = True,
+                                 max_files_per_trigger: int = BATCH_FILES):
     """Accepted lines per hour of snapshot time; a file more than the
     allowance older than the newest snapshot landed before it is dropped and
-    listed separately. Files are taken one per micro-batch, in landing order."""
-    return _run(landed_lines(spark, landing_dir, 1), hourly_batch(out_dir, lateness_hours * HOUR_SECONDS),
-                checkpoint_dir, available_now=available_now)
+    listed separately. Files are taken in landing order, also within a batch."""
+    return _run(landed_lines(spark, landing_dir, max_files_per_trigger),
+                hourly_batch(out_dir, lateness_hours * HOUR_SECONDS), checkpoint_dir, available_now=available_now)
 
 
 def close_last_hours(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -142,6 +142,22 @@ def test_hourly_counts_drop_late_files(spark, tmp_path):
     assert sorted(r.window_start.replace(tzinfo=None) for r in closed) == [h(t)]
 
 
+def test_files_that_have_landed_share_a_batch(spark, tmp_path):
+    # Made-up files: each has a header and one line with too few fields.
+    t = pd.Timestamp("2026-11-10", tz="UTC")
+    names = [f"f{i}.csv" for i in range(4)]
+    rows = [(name, k, "1,2,3", t + pd.Timedelta(hours=i), t + pd.Timedelta(days=1, hours=i))
+            for i, name in enumerate(names) for k in (1, 2)]
+    pdf = pd.DataFrame(rows, columns=["dump_file", "line_no", "line", "taken_at", "landed_at"])
+    land(tmp_path / "landing", pdf, names)
+    for run, table in ((jobs.stream_hourly_snapshot_lines, "watermark"),):
+        out = tmp_path / run.__name__
+        run(spark, str(tmp_path / "landing"), str(out), str(tmp_path / f"{run.__name__}_progress"))
+        first, *later = sorted((out / table).glob("batch_id=*"))
+        # Spark may end with a batch without files, which only tidies its state.
+        assert first.name == "batch_id=0" and len(later) <= 1
+
+
 def test_files_that_land_at_the_same_instant_do_not_make_each_other_late(spark, tmp_path):
     day = lambda d: pd.Timestamp(2030, 1, d, tz="UTC")
     rows = [("a", day(20), day(21)), ("b", day(2), day(21)), ("c", day(2), day(22))]
