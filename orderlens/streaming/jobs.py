@@ -160,7 +160,7 @@ def file_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- the current order book ---------------------------------------------------
 
 def stream_latest_order_state(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int = 1, available_now: bool = True,
+                              max_files_per_trigger: int = BATCH_FILES, available_now: bool = True,
                               compact_every: int = COMPACT_EVERY):
     """Keep the newest sighting per order id as snapshots land.
 
