@@ -151,7 +151,8 @@ def test_files_that_have_landed_share_a_batch(spark, tmp_path):
     pdf = pd.DataFrame(rows, columns=["dump_file", "line_no", "line", "taken_at", "landed_at"])
     land(tmp_path / "landing", pdf, names)
     for run, table in ((jobs.stream_hourly_snapshot_lines, "watermark"),
-                       (jobs.stream_latest_order_state, "order_state_changes")):
+                       (jobs.stream_latest_order_state, "order_state_changes"),
+                       (jobs.stream_load_orders, "progress")):
         out = tmp_path / run.__name__
         run(spark, str(tmp_path / "landing"), str(out), str(tmp_path / f"{run.__name__}_progress"))
         first, *later = sorted((out / table).glob("batch_id=*"))
