@@ -142,7 +142,7 @@ REPORT = T.StructType([
 
 
 def stream_dump_file_report(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True):
+                            max_files_per_trigger: int = BATCH_FILES, available_now: bool = True):
     """Append one report row per file as soon as the file has landed."""
     def process(batch: DataFrame, batch_id: int) -> None:
         batches.write_batch(load.dump_file_report(batch), out_dir, "file_report", batch_id)

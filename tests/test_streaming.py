@@ -152,7 +152,8 @@ def test_files_that_have_landed_share_a_batch(spark, tmp_path):
     land(tmp_path / "landing", pdf, names)
     for run, table in ((jobs.stream_hourly_snapshot_lines, "watermark"),
                        (jobs.stream_latest_order_state, "order_state_changes"),
-                       (jobs.stream_load_orders, "progress")):
+                       (jobs.stream_load_orders, "progress"),
+                       (jobs.stream_dump_file_report, "file_report")):
         out = tmp_path / run.__name__
         run(spark, str(tmp_path / "landing"), str(out), str(tmp_path / f"{run.__name__}_progress"))
         first, *later = sorted((out / table).glob("batch_id=*"))
