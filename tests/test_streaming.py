@@ -150,15 +150,16 @@ def test_files_that_have_landed_share_a_batch(spark, tmp_path):
             for i, name in enumerate(names) for k in (1, 2)]
     pdf = pd.DataFrame(rows, columns=["dump_file", "line_no", "line", "taken_at", "landed_at"])
     land(tmp_path / "landing", pdf, names)
-    for run, table in ((jobs.stream_hourly_snapshot_lines, "watermark"),
+    for run, table in ((jobs.stream_load_orders, "progress"), (jobs.stream_quarantine, "quarantine"),
+                       (jobs.stream_dump_file_report, "file_report"),
                        (jobs.stream_latest_order_state, "order_state_changes"),
-                       (jobs.stream_load_orders, "progress"),
-                       (jobs.stream_dump_file_report, "file_report")):
+                       (jobs.stream_hourly_snapshot_lines, "watermark")):
         out = tmp_path / run.__name__
         run(spark, str(tmp_path / "landing"), str(out), str(tmp_path / f"{run.__name__}_progress"))
         first, *later = sorted((out / table).glob("batch_id=*"))
         # Spark may end with a batch without files, which only tidies its state.
         assert first.name == "batch_id=0" and len(later) <= 1
+    assert jobs.quarantined(spark, str(tmp_path / "stream_quarantine")).count() == len(names)
 
 
 def test_files_that_land_at_the_same_instant_do_not_make_each_other_late(spark, tmp_path):
