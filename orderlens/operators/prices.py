@@ -118,6 +118,18 @@ def _narrowed(stats: DataFrame, sigmas: float) -> DataFrame:
             .withColumn("high", F.least("high", F.col("mean") + reach)))
 
 
+#: Up to this many intervals are sent to all executors (some 50 MB), so that the
+#: prices stay where they are; more are joined through a shuffle.
+_SENT_INTERVALS = 1 << 20
+
+
+def _inside(prices: DataFrame, intervals: DataFrame, count: int) -> DataFrame:
+    """The prices that lie inside their type's interval, of ``count`` intervals."""
+    if count <= _SENT_INTERVALS:
+        intervals = F.broadcast(intervals)
+    return prices.join(intervals, "type_id").where(F.col("p").between(F.col("low"), F.col("high")))
+
+
 def robust_type_price(book: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Sell price per type after repeated ``sigmas``-sigma clipping.
 
@@ -132,15 +144,14 @@ def robust_type_price(book: DataFrame, sigmas: float = 3.0) -> DataFrame:
               .where((F.col("bid") == SELL) & F.col("type_id").isNotNull() & F.col("price").isNotNull())
               .select("type_id", F.col("price").cast("double").alias("p"))).checkpoint()
     measures = (F.avg("p").alias("mean"), F.stddev_pop("p").alias("std"), F.count(F.lit(1)).alias("kept"))
-    first = prices.groupBy("type_id").agg(*measures).select(
+    changed = prices.groupBy("type_id").agg(*measures).select(
         "*", F.col("kept").alias("total"), F.lit(0).alias("rounds"),
-        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
-    current = _narrowed(first, sigmas)
+        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high")).checkpoint()
+    current = _narrowed(changed, sigmas)
     finished: DataFrame | None = None
     while True:
         bounds = current.select("type_id", "low", "high", "total", "rounds", F.col("kept").alias("before"))
-        inside = prices.join(bounds, "type_id").where(F.col("p").between(F.col("low"), F.col("high")))
-        clipped = inside.groupBy(*bounds.columns).agg(*measures).checkpoint()
+        clipped = _inside(prices, bounds, changed.count()).groupBy(*bounds.columns).agg(*measures).checkpoint()
         done = clipped.where(F.col("kept") == F.col("before"))
         finished = done if finished is None else finished.unionByName(done)
         changed = clipped.where(F.col("kept") < F.col("before"))

@@ -119,3 +119,14 @@ def test_clipping_takes_as_many_rounds_as_it_needs(spark):
     assert (got[34].kept, got[34].removed, got[34].rounds) == (len(left), len(levels) - len(left), rounds)
     assert got[34].mean == pytest.approx(left.mean())
     assert (got[35].kept, got[35].removed, got[35].rounds) == (1, 0, 0)
+
+
+def test_clipping_leaves_the_prices_where_they_are(spark, capsys):
+    # Made-up prices and intervals.
+    made = spark.createDataFrame([(1, 1.0), (1, 9.0), (2, 5.0)], "type_id int, p double")
+    intervals = spark.createDataFrame([(1, 0.0, 2.0), (2, 5.0, 5.0)], "type_id int, low double, high double")
+    for count, shuffled in ((2, False), (prices._SENT_INTERVALS + 1, True)):
+        inside = prices._inside(made, intervals, count)
+        assert sorted((r.type_id, r.p) for r in inside.collect()) == [(1, 1.0), (2, 5.0)]
+        inside.explain()
+        assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
